@@ -7,11 +7,11 @@ WITH z AS (
 t AS (
   SELECT location_id,
     CASE WHEN upper(borough) = borough AND lower(borough) <> borough AND borough <> 'N/A'
-         THEN array_to_string(list_transform(string_split(borough, ' '), w -> upper(w[1]) || lower(w[2:])), ' ') ELSE borough END AS borough,
+         THEN array_to_string(list_transform(string_split(borough, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') ELSE borough END AS borough,
     CASE WHEN upper(zone) = zone AND lower(zone) <> zone AND zone <> 'N/A'
-         THEN array_to_string(list_transform(string_split(zone, ' '), w -> upper(w[1]) || lower(w[2:])), ' ') ELSE zone END AS zone,
+         THEN array_to_string(list_transform(string_split(zone, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') ELSE zone END AS zone,
     CASE WHEN upper(service_zone) = service_zone AND lower(service_zone) <> service_zone AND service_zone <> 'N/A'
-         THEN array_to_string(list_transform(string_split(service_zone, ' '), w -> upper(w[1]) || lower(w[2:])), ' ') ELSE service_zone END AS service_zone
+         THEN array_to_string(list_transform(string_split(service_zone, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') ELSE service_zone END AS service_zone
   FROM z
 )
 SELECT location_id,
