@@ -113,9 +113,12 @@ def conform_schema(
 
     reason = F.coalesce(*reasons) if len(reasons) > 1 else (reasons[0] if reasons else F.lit(None).cast("string"))
     if on_violation == "raise":
-        guarded = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("value does not fit target: "), reason)))
-        out.append(guarded.alias("_guard"))
-        return df.select(*out).drop("_guard")
+        # The check rides on the first output column so that pruning cannot drop it.
+        first = out[0]
+        name = df.select(first).columns[0]
+        fail = F.raise_error(F.concat(F.lit("value does not fit target: "), reason))
+        out[0] = F.when(reason.isNotNull(), fail).otherwise(first).alias(name)
+        return df.select(*out)
     if with_reason:
         out.append(reason.alias(REJECT_REASON))
     return df.select(*out)

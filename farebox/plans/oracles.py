@@ -25,3 +25,8 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in ("kept_trips", "target_rows"))
+
+
+def kept_trips_cte() -> str:
+    """The shared CTE text defining ``trip_rows``, ``named`` and ``kept``."""
+    return (_HERE / "kept_trips.sql").read_text()

@@ -277,3 +277,8 @@ __all__ = [
     "SOURCE_COLUMNS",
     "drop_reason",
 ]
+
+
+def transform_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file of both formats as target rows: kept by the month rule and enriched."""
+    return to_target_rows(TripTables(spark, tables_dir).all_trip_rows())
