@@ -273,9 +273,6 @@ __all__ = [
     "transform_month_file",
     "trips_with_zone_names",
     "zone_names_normalized",
-    "REJECT_REASON",
-    "SOURCE_COLUMNS",
-    "drop_reason",
 ]
 
 
