@@ -2,7 +2,10 @@
 
 from farebox.functions.periods import (
     DEFAULT_PREFIX,
+    file_month_key,
+    in_file_month,
     in_period,
+    month_key,
     month_sequence,
     monthly_name_pattern,
     next_period,
@@ -29,6 +32,9 @@ from farebox.functions.trips import (
 __all__ = [
     "DEFAULT_PREFIX",
     "derived_columns",
+    "file_month_key",
+    "in_file_month",
+    "month_key",
     "in_period",
     "month_sequence",
     "monthly_name_pattern",

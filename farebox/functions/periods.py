@@ -24,23 +24,52 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def period_from_file_name(name: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
-    """First day of the month a monthly file name denotes; NULL for any other name.
+MONTHS = ["01", "02", "03", "04", "05", "06", "07", "08", "09", "10", "11", "12"]
+
+
+def file_month_key(name: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
+    """``year * 100 + month`` of a monthly file name, NULL for any other name.
 
     Only the exact form ``<prefix>YYYY-MM.parquet`` counts: a wrong case, an
     unpadded or invalid month, another prefix, a folder or a trailing suffix
-    all give NULL.
+    all give NULL.  Fixed-position string tests and an integer keep this cheap,
+    since it is evaluated once per trip row.
     """
     name = _col(name)
-    pat = monthly_name_pattern(prefix)
-    return F.when(
-        name.rlike(pat),
-        F.make_date(
-            F.regexp_extract(name, pat, 1).cast("int"),
-            F.regexp_extract(name, pat, 2).cast("int"),
-            F.lit(1),
-        ),
+    p = len(prefix)
+    year = F.substring(name, p + 1, 4)
+    month = F.substring(name, p + 6, 2)
+    ok = (
+        (F.length(name) == p + 7 + len(FILE_SUFFIX))
+        & name.startswith(prefix)
+        & name.endswith(FILE_SUFFIX)
+        & (F.substring(name, p + 5, 1) == "-")
+        & (F.translate(year, "0123456789", "") == "")
+        & month.isin(*MONTHS)
     )
+    return F.when(ok, year.cast("int") * 100 + month.cast("int"))
+
+
+def month_key(ts: Column | str) -> Column:
+    """``year * 100 + month`` of a zone-free timestamp's wall clock."""
+    ts = _col(ts)
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def period_from_file_name(name: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
+    """First day of the month a monthly file name denotes; NULL for any other name."""
+    key = file_month_key(name, prefix)
+    return F.make_date(F.floor(key / 100).cast("int"), (key % 100).cast("int"), F.lit(1))
+
+
+def in_file_month(ts: Column | str, name: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
+    """True when ``ts`` lies in the month the file name denotes; NULL when either is NULL.
+
+    Same as ``in_period(ts, period_from_file_name(name))``: a zone-free time lies
+    in ``[first instant of the month, first instant of the next)`` exactly when
+    its wall-clock year and month are the period's.
+    """
+    return month_key(ts) == file_month_key(name, prefix)
 
 
 def period_start(period: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.periods import DEFAULT_PREFIX, in_period, period_from_file_name
+from farebox.functions.periods import DEFAULT_PREFIX, in_file_month, period_from_file_name
 from farebox.functions.trips import derived_columns
 from farebox.schema import PICKUP, SOURCE_FILE, TARGET_NAMES
 
@@ -28,15 +28,14 @@ def filter_to_file_month(df: DataFrame, file_col: str = SOURCE_FILE, prefix: str
     NULL measures stay.  A NULL pickup, a row in another month's file, and every
     row of a file whose name names no month are dropped, not moved.
     """
-    return df.where(in_period(F.col(PICKUP), period_from_file_name(F.col(file_col), prefix)))
+    return df.where(in_file_month(F.col(PICKUP), F.col(file_col), prefix))
 
 
 def drop_reason(file_col: str = SOURCE_FILE, prefix: str = DEFAULT_PREFIX):
     """Why the month rule drops a row: ``null_pickup``, ``wrong_month`` or NULL when kept."""
-    period = period_from_file_name(F.col(file_col), prefix)
     return (
         F.when(F.col(PICKUP).isNull(), F.lit("null_pickup"))
-        .when(F.coalesce(in_period(F.col(PICKUP), period), F.lit(False)), F.lit(None))
+        .when(F.coalesce(in_file_month(F.col(PICKUP), F.col(file_col), prefix), F.lit(False)), F.lit(None))
         .otherwise(F.lit("wrong_month"))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.periods import DEFAULT_PREFIX, in_period, period_from_file_name
+from farebox.functions.periods import DEFAULT_PREFIX, in_file_month, month_key, period_from_file_name
 from farebox.functions.trips import derived_columns
 from farebox.operators.conform import REJECT_REASON, conform_schema, drift_actions, match_columns, split_rejects
 from farebox.operators.joins import bounded_broadcast
@@ -72,7 +72,7 @@ def _file_profile(df: DataFrame) -> DataFrame:
     cols = df.columns
     period = period_from_file_name(SOURCE_FILE)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    kept = F.coalesce(in_period(F.col(PICKUP), period), F.lit(False))
+    kept = F.coalesce(in_file_month(F.col(PICKUP), F.col(SOURCE_FILE)), F.lit(False))
     c = F.col("_c")
     return distinct.groupBy(SOURCE_FILE).agg(
         F.sum(c).alias("total_rows"),
@@ -203,7 +203,7 @@ def audit_target_derived_columns(spark: SparkSession, tables_dir: str) -> DataFr
     mismatch = diffs[0]
     for d in diffs[1:]:
         mismatch = mismatch | d
-    outside = ~F.coalesce(in_period(F.col(PICKUP), F.make_date("year", "month", F.lit(1))), F.lit(False))
+    outside = ~F.coalesce(month_key(F.col(PICKUP)) == F.col("year") * 100 + F.col("month"), F.lit(False))
     return w.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(mismatch.cast("long")).alias("mismatched_rows"),
@@ -220,7 +220,7 @@ def reconcile_landing_vs_target(spark: SparkSession, tables_dir: str) -> DataFra
         rows.withColumn("period", period)
         .where(F.col("period").isNotNull())
         .groupBy("period")
-        .agg(F.sum(F.coalesce(in_period(F.col(PICKUP), F.col("period")), F.lit(False)).cast("long")).alias("landed_kept_rows"))
+        .agg(F.sum(F.coalesce(in_file_month(F.col(PICKUP), F.col(SOURCE_FILE)), F.lit(False)).cast("long")).alias("landed_kept_rows"))
     )
     target = (
         t.warehouse_trips.groupBy("year", "month")
