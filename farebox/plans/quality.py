@@ -70,7 +70,6 @@ def quarantine_misfiled_trips(spark: SparkSession, tables_dir: str, output_path:
 def _file_profile(df: DataFrame) -> DataFrame:
     """Per-file counts for one stored format, computed over distinct rows with their multiplicity."""
     cols = df.columns
-    period = period_from_file_name(SOURCE_FILE)
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     kept = F.coalesce(in_file_month(F.col(PICKUP), F.col(SOURCE_FILE)), F.lit(False))
     c = F.col("_c")

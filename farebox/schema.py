@@ -90,3 +90,4 @@ INVENTORY_SCHEMA = T.StructType(
         T.StructField("period", T.DateType(), True),
     ]
 )
+QUARANTINE_SCHEMA = T.StructType(TRIP_FILE_SCHEMA.fields + [T.StructField("reject_reason", T.StringType(), True)])
