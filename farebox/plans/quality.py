@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.functions.periods import DEFAULT_PREFIX, in_file_month, month_key, period_from_file_name
+from farebox.functions.text import nfc
 from farebox.functions.trips import derived_columns
-from farebox.operators.conform import REJECT_REASON, conform_schema, drift_actions, match_columns, split_rejects
+from farebox.operators.conform import conform_schema, drift_actions, match_columns, split_rejects
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.trips import drop_reason, enrich_trips, filter_to_file_month, misfiled_trips, to_target_rows
-from farebox.schema import DROPOFF, PICKUP, SOURCE_COLUMNS, SOURCE_FILE, SOURCE_NAMES, TARGET_NAMES, TRIP_FILE_NAMES
+from farebox.operators.trips import enrich_trips, filter_to_file_month, misfiled_trips, to_target_rows
+from farebox.schema import DROPOFF, PICKUP, SOURCE_FILE, SOURCE_NAMES, TARGET_NAMES, TRIP_FILE_NAMES
 from farebox.session import run_dir
 from farebox.sources.tables import TripTables
 
@@ -235,16 +235,9 @@ def reconcile_landing_vs_target(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s):
-    import unicodedata
-
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 def clean_name(col: str):
     """Whitespace-trimmed, NFC, title-cased-if-all-caps name; empty, N/A and Unknown become NULL."""
-    v = F.trim(F.regexp_replace(_nfc(F.col(col)), r"\s+", " "))
+    v = F.trim(F.regexp_replace(nfc(F.col(col)), r"\s+", " "))
     all_caps = (F.upper(v) == v) & (F.lower(v) != v) & (v != "N/A")
     v = F.when(all_caps, F.initcap(v)).otherwise(v)
     return F.when((v == "") | F.lower(v).isin("n/a", "unknown"), F.lit(None).cast("string")).otherwise(v)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.periods import period_from_file_name, period_start
 from farebox.functions.trips import (
-    pickup_day_name,
     pickup_day_of_week,
     pickup_hour,
     pickup_month,

@@ -13,75 +13,12 @@ object-store URIs alike.
 
 from __future__ import annotations
 
-import urllib.error
-import urllib.request
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.periods import DEFAULT_PREFIX, period_from_file_name
 from farebox.plans.control import catalog_answers
-
-FETCH_SCHEMA = "period date, file_name string, status string, bytes bigint, error string"
-ABSENT_STATUSES = (403, 404)
-CHUNK = 8 * 1024 * 1024
-
-
-def _landing_fs(landing_dir: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(landing_dir) if "://" in landing_dir else (fs.LocalFileSystem(), landing_dir)
-
-
-def fetch_one(url: str, landing_dir: str, file_name: str, timeout: float) -> int:
-    """Copy one URL to ``landing_dir/file_name`` unchanged; returns the bytes written."""
-    filesystem, base = _landing_fs(landing_dir)
-    base = base.rstrip("/")
-    filesystem.create_dir(base, recursive=True)
-    tmp = f"{base}/.{file_name}.{uuid.uuid4().hex}.part"
-    written = 0
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
-        with filesystem.open_output_stream(tmp) as out:
-            while True:
-                block = resp.read(CHUNK)
-                if not block:
-                    break
-                out.write(block)
-                written += len(block)
-    filesystem.move(tmp, f"{base}/{file_name}")
-    return written
-
-
-def _fetch_batches(landing_dir: str, timeout: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            out = {"period": [], "file_name": [], "status": [], "bytes": [], "error": []}
-            for r in rows:
-                try:
-                    n = fetch_one(r["url"], landing_dir, r["file_name"], timeout)
-                    status, err = "landed", None
-                except urllib.error.HTTPError as e:
-                    n, status, err = None, ("absent" if e.code in ABSENT_STATUSES else "error"), f"HTTP {e.code}"
-                except Exception as e:
-                    n, status, err = None, "error", f"{type(e).__name__}: {e}"[:500]
-                out["period"].append(r["period"])
-                out["file_name"].append(r["file_name"])
-                out["status"].append(status)
-                out["bytes"].append(n)
-                out["error"].append(err)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [("period", pa.date32()), ("file_name", pa.string()), ("status", pa.string()), ("bytes", pa.int64()), ("error", pa.string())]
-                ),
-            )
-
-    return run
-
+from farebox.sources.fetch_task import ABSENT_STATUSES, FETCH_SCHEMA, fetch_batches
 
 def fetch_files(manifest: DataFrame, landing_dir: str, timeout: float = 60.0, tasks: int | None = None) -> DataFrame:
     """Fetch every manifest row ``(period, file_name, url)``; returns one status row per file.
@@ -92,7 +29,7 @@ def fetch_files(manifest: DataFrame, landing_dir: str, timeout: float = 60.0, ta
     spark = manifest.sparkSession
     n = tasks or max(1, min(manifest.count(), spark.sparkContext.defaultParallelism))
     spread = manifest.select("period", "file_name", "url").repartition(n, "file_name")
-    status = spread.mapInArrow(_fetch_batches(landing_dir, timeout), FETCH_SCHEMA)
+    status = spread.mapInArrow(fetch_batches(landing_dir, timeout), FETCH_SCHEMA)
     if spark.sparkContext.getCheckpointDir() is None:
         from farebox.session import ensure_checkpoint_dir
 
