@@ -1,0 +1,47 @@
+"""Reading Parquet footers inside executor tasks.
+
+Executors may not have this package installed, so the module is pickled by
+value and needs only pyarrow.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+FOOTER_SCHEMA = "path string, columns string"
+
+
+def _open(path: str):
+    """A pyarrow file system and the path within it, for local paths and ``file:`` or store URIs."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return fs.LocalFileSystem(), local
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
+
+
+def stored_columns(path: str) -> str:
+    """The file's columns as ``name:type`` pairs in file order, from its footer only."""
+    import pyarrow.parquet as pq
+
+    filesystem, p = _open(path)
+    with filesystem.open_input_file(p) as f:
+        schema = pq.read_schema(f)
+    return ",".join(f"{field.name}:{field.type}" for field in schema)
+
+
+def footer_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame({"path": frame["path"], "columns": [stored_columns(p) for p in frame["path"]]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
