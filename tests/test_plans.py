@@ -25,3 +25,36 @@ def test_scan_reads_only_needed_columns(spark):
     df = t.kept_trips().groupBy("VendorID").agg(F.count(F.lit(1)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "fare_amount" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from farebox.operators.joins import bounded_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(100000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = facts.join(bounded_broadcast(small, max_rows=100), "k")
+        plain = facts.join(bounded_broadcast(big, max_rows=100), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+        assert plain.count() == 1000 and hinted.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_load_scan_gets_file_and_time_bounds(spark):
+    import datetime as dt
+
+    from farebox.plans.loads import pickup_range, prepare_months
+    from farebox.sources.trip_rows import TableRows
+
+    t = TripTables(spark, data_dir("sf0.001"))
+    rows = TableRows([t.trip_records]).rows_for(["yellow_tripdata_2021-04.parquet"])
+    good, _ = prepare_months(rows.where(pickup_range([dt.date(2021, 4, 1)])))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = good._jdf.queryExecution().explainString(mode)
+    assert "In(source_file, [yellow_tripdata_2021-04.parquet])" in plan
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan and "LessThan(tpep_pickup_datetime" in plan
+    assert "Exchange" not in plan
