@@ -32,17 +32,31 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 300, check_every: int = 4) -> DataFrame:
+def zone_nodes(kept: DataFrame) -> DataFrame:
+    """Every zone seen as pickup or dropoff of a kept trip, even if the other end is NULL."""
+    zones = kept.select(F.col("PULocationID").alias("id")).union(kept.select(F.col("DOLocationID").alias("id")))
+    return zones.where(F.col("id").isNotNull()).distinct()
+
+
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-11,
+    max_iter: int = 300,
+    check_every: int = 4,
+    nodes: DataFrame | None = None,
+) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Iterates r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/out(u) + dangling/N)
     until the L1 change, measured every ``check_every`` iterations, falls
-    below ``tol``.
+    below ``tol``.  ``nodes`` defaults to the edges' endpoints; a node with no
+    edges gets the teleport and dangling shares only.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
-    nodes = graph_nodes(edges).checkpoint()
+    nodes = (graph_nodes(edges) if nodes is None else nodes.union(graph_nodes(edges)).distinct()).checkpoint()
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
@@ -72,7 +86,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
 
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each zone in the directed flow of cleaned trips."""
-    return pagerank(flow_edges(TripTables(spark, tables_dir).kept_trips()))
+    kept = TripTables(spark, tables_dir).kept_trips()
+    return pagerank(flow_edges(kept), nodes=zone_nodes(kept))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -108,5 +123,5 @@ def zone_connected_components(spark: SparkSession, tables_dir: str, share: float
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
     )
     busy = pairs.groupBy("a", "b").agg(F.sum("w").alias("w")).where(F.col("w") >= F.lit(share * total))
-    comps = connected_components(graph_nodes(edges), busy)
+    comps = connected_components(zone_nodes(kept), busy)
     return comps.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("component_id"))

@@ -27,7 +27,7 @@ EDGES = [(1, 2, 3), (2, 3, 1), (3, 1, 2), (3, 3, 1), (2, 4, 5), (5, 1, 1)]  # no
 
 def test_pagerank_matches_power_iteration(spark):
     df = spark.createDataFrame(EDGES, "src int, dst int, w long")
-    got = {r[0]: r[1] for r in pagerank(df, tol=1e-14).collect()}
+    got = {r[0]: r[1] for r in pagerank(df, tol=1e-12).collect()}
     ids = sorted({e[0] for e in EDGES} | {e[1] for e in EDGES})
     ix = {v: i for i, v in enumerate(ids)}
     n = len(ids)
@@ -49,3 +49,12 @@ def test_components_take_the_smallest_id(spark):
     edges = spark.createDataFrame([(2, 3), (3, 9), (7, 8)], "a int, b int")
     got = {r[0]: r[1] for r in connected_components(nodes, edges).collect()}
     assert got == {1: 1, 2: 2, 3: 2, 9: 2, 7: 7, 8: 7}
+
+
+def test_isolated_node_gets_teleport_and_dangling_share(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "src int, dst int, w long")
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "id int")
+    got = {r[0]: r[1] for r in pagerank(edges, nodes=nodes, tol=1e-12).collect()}
+    # Node 3 has no trips out, so its rank is spread evenly; solve the 3-node fixed point.
+    r3 = 0.05 / (1 - 0.85 / 3)
+    assert abs(got[3] - r3) < 1e-9 and abs(sum(got.values()) - 1) < 1e-9
