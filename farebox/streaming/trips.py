@@ -7,8 +7,11 @@ a file.  Row tags come from ``_metadata.file_name``.
 
 Sinks are exactly-once:
 
-* row outputs (the loaded target, deduplicated rows) use the Parquet file sink,
-  whose commit log lists only files of finished batches;
+* the loaded target uses the Parquet file sink, whose commit log lists only
+  files of finished batches;
+* deduplicated rows are written per batch id, partitioned by pickup date,
+  and each batch checks its rows against earlier batches' rows of the same
+  dates only;
 * windowed counts run in update mode with an event-time watermark, so window
   state is dropped once the watermark passes it, and each batch's updated
   counts are written to a folder named by its batch id (a replayed batch
@@ -27,6 +30,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators.conform import REJECT_REASON, conform_schema
@@ -182,23 +186,61 @@ def stream_borough_demand_sliding(
     return latest_values(spark, out_dir, ["window_start", "borough"], schema_str)
 
 
-def stream_dedupe(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, schema=None
-) -> DataFrame:
+def _dedupe_batch(spark: SparkSession, out_dir: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Copies inside the batch collapse in the map-side partial aggregate,
+        # so a hot group of identical rows costs one row per task.
+        fresh = batch.dropDuplicates(TRIP_FILE_NAMES).withColumn("pickup_date", F.col(PICKUP).cast("date"))
+        dates = [r[0] for r in fresh.select("pickup_date").distinct().collect()]
+        known = [d for d in dates if d is not None]
+        emitted = spark.read.schema(DEDUPED_SCHEMA).parquet(out_dir) if _exists(spark, out_dir) else None
+        if emitted is not None:
+            # Only rows emitted by earlier batches for the same pickup dates can match.
+            same_day = F.col("pickup_date").isin(known) if known else F.lit(False)
+            if None in dates:
+                same_day = same_day | F.col("pickup_date").isNull()
+            seen = emitted.where((F.col("batch") < batch_id) & same_day).select(*TRIP_FILE_NAMES)
+            cond = [fresh[c].eqNullSafe(seen[c]) for c in TRIP_FILE_NAMES]
+            fresh = fresh.join(seen, cond, "left_anti")
+        (
+            fresh.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pickup_date", "batch")
+            .parquet(out_dir)
+        )
+
+    return handle
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+DEDUPED_SCHEMA = T.StructType(
+    TRIP_FILE_SCHEMA.fields + [T.StructField("pickup_date", T.DateType(), True), T.StructField("batch", T.LongType(), True)]
+)
+
+
+def stream_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, schema=None) -> DataFrame:
     """Each distinct row of the streamed files once (all 20 columns, NULLs equal).
 
-    The pickup time is one of the compared columns and carries the watermark,
-    so a row's dedup state is dropped once the watermark passes its pickup.
+    Each micro-batch is deduplicated on its own, then compared with the rows
+    earlier batches emitted for the same pickup dates; the output, partitioned
+    by pickup date, is the dedup state, and a batch reads only its own dates
+    of it.  No row is dropped for arriving late.  A batch's new rows are
+    written in one job under its batch id, so a replayed batch rewrites the
+    same rows and a restart emits nothing twice.
     """
-    with utc_session(spark):
-        rows = conform_schema(read_trip_stream(spark, landing_dir, schema)).select(*TRIP_FILE_NAMES)
-        distinct = with_event_time(rows, delay).dropDuplicates(TRIP_FILE_NAMES + [EVENT_TIME]).drop(EVENT_TIME)
-        q = (
-            distinct.writeStream.format("parquet")
-            .option("path", out_dir)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True)
-            .start()
-        )
-        _run(q)
-    return spark.read.schema(TRIP_FILE_SCHEMA).parquet(out_dir).select(*TRIP_FILE_NAMES)
+    rows = conform_schema(read_trip_stream(spark, landing_dir, schema)).select(*TRIP_FILE_NAMES)
+    q = (
+        rows.writeStream.foreachBatch(_dedupe_batch(spark, out_dir))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    if not _exists(spark, out_dir):
+        return spark.createDataFrame([], TRIP_FILE_SCHEMA)
+    return spark.read.schema(DEDUPED_SCHEMA).parquet(out_dir).select(*TRIP_FILE_NAMES)
