@@ -9,9 +9,9 @@ Sinks are exactly-once:
 
 * the loaded target uses the Parquet file sink, whose commit log lists only
   files of finished batches;
-* deduplicated rows are written per batch id, partitioned by pickup date,
+* deduplicated rows are written per batch id, partitioned by pickup month,
   and each batch checks its rows against earlier batches' rows of the same
-  dates only;
+  months only;
 * windowed counts run in update mode with an event-time watermark, so window
   state is dropped once the watermark passes it, and each batch's updated
   counts are written to a folder named by its batch id (a replayed batch
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.periods import period_of
 from farebox.operators.conform import REJECT_REASON, conform_schema
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.trips import enrich_trips, filter_to_file_month
@@ -190,23 +191,23 @@ def _dedupe_batch(spark: SparkSession, out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies inside the batch collapse in the map-side partial aggregate,
         # so a hot group of identical rows costs one row per task.
-        fresh = batch.dropDuplicates(TRIP_FILE_NAMES).withColumn("pickup_date", F.col(PICKUP).cast("date"))
-        dates = [r[0] for r in fresh.select("pickup_date").distinct().collect()]
-        known = [d for d in dates if d is not None]
+        fresh = batch.dropDuplicates(TRIP_FILE_NAMES).withColumn("pickup_month", period_of(PICKUP))
+        months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
+        known = [m for m in months if m is not None]
         emitted = spark.read.schema(DEDUPED_SCHEMA).parquet(out_dir) if _exists(spark, out_dir) else None
         if emitted is not None:
-            # Only rows emitted by earlier batches for the same pickup dates can match.
-            same_day = F.col("pickup_date").isin(known) if known else F.lit(False)
-            if None in dates:
-                same_day = same_day | F.col("pickup_date").isNull()
-            seen = emitted.where((F.col("batch") < batch_id) & same_day).select(*TRIP_FILE_NAMES)
+            # Only rows emitted by earlier batches for the same pickup months can match.
+            same_month = F.col("pickup_month").isin(known) if known else F.lit(False)
+            if None in months:
+                same_month = same_month | F.col("pickup_month").isNull()
+            seen = emitted.where((F.col("batch") < batch_id) & same_month).select(*TRIP_FILE_NAMES)
             cond = [fresh[c].eqNullSafe(seen[c]) for c in TRIP_FILE_NAMES]
             fresh = fresh.join(seen, cond, "left_anti")
         (
             fresh.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_date", "batch")
+            .partitionBy("pickup_month", "batch")
             .parquet(out_dir)
         )
 
@@ -219,7 +220,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 DEDUPED_SCHEMA = T.StructType(
-    TRIP_FILE_SCHEMA.fields + [T.StructField("pickup_date", T.DateType(), True), T.StructField("batch", T.LongType(), True)]
+    TRIP_FILE_SCHEMA.fields + [T.StructField("pickup_month", T.DateType(), True), T.StructField("batch", T.LongType(), True)]
 )
 
 
@@ -227,9 +228,9 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     """Each distinct row of the streamed files once (all 20 columns, NULLs equal).
 
     Each micro-batch is deduplicated on its own, then compared with the rows
-    earlier batches emitted for the same pickup dates; the output, partitioned
-    by pickup date, is the dedup state, and a batch reads only its own dates
-    of it.  No row is dropped for arriving late.  A batch's new rows are
+    earlier batches emitted for the same pickup months; the output,
+    partitioned by pickup month, is the dedup state, and a batch reads only
+    its own months of it.  No row is dropped for arriving late.  A batch's new rows are
     written in one job under its batch id, so a replayed batch rewrites the
     same rows and a restart emits nothing twice.
     """
