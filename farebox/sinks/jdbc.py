@@ -120,3 +120,87 @@ def publish_month(spark: SparkSession, url: str, properties: dict, staging: str,
         raise
     finally:
         conn.close()
+
+
+def ensure_log_table(spark: SparkSession, url: str, log_table: str, properties: dict) -> None:
+    """Create the load-log table ``(period DATE, rows_loaded BIGINT)`` if it does not exist."""
+    quote_identifier(log_table)
+    empty = spark.createDataFrame([], "period date, rows_loaded bigint")
+    empty.write.jdbc(require_encrypted(url), log_table, mode="ignore", properties=properties)
+
+
+def append_kept_trips(
+    rows: DataFrame, url: str, table: str, properties: dict, batchsize: int = 10_000, num_partitions: int = 8
+) -> DataFrame:
+    """Append conformed rows that pass the month rule and fit the table; return the rejects.
+
+    ``rows`` carries ``reject_reason`` (see ``conform_schema(with_reason=True)``).
+    The caller stores the returned rejects; they are never written to ``table``.
+    """
+    from farebox.plans.loads import prepare_months
+
+    good, bad = prepare_months(rows)
+    ensure_jdbc_table(rows.sparkSession, url, table, properties)
+    jdbc_append(good, url, table, properties, batchsize, num_partitions)
+    return bad
+
+
+def incremental_load_to_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    log_table: str,
+    properties: dict,
+    landed_files: DataFrame,
+    source,
+    batchsize: int = 10_000,
+    num_partitions: int = 8,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Load each pending month into a database table once; return the appended rows read back.
+
+    The position is the newest month in the log table, or else the table's
+    latest pickup, both computed by the database.  Rows that do not fit the
+    table go to ``quarantine_path`` (Parquet, replaced per file).  Each
+    month is written to a staging table in parallel, then moved into the table
+    together with its log entry in one transaction, so a failed month leaves
+    nothing behind and a re-run loads it once.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from farebox.plans.control import landed_periods, unbroken_run
+    from farebox.plans.loads import file_name_of, pickup_range, prepare_months
+
+    ensure_jdbc_table(spark, url, table, properties)
+    ensure_log_table(spark, url, log_table, properties)
+    logged = jdbc_query(
+        spark, url, f"SELECT MAX(period) AS p FROM {quote_identifier(log_table)}", properties
+    ).first()["p"]
+    hwm = logged or jdbc_high_water_mark(spark, url, table, properties).first()["high_water_mark"]
+    periods = landed_periods(landed_files)
+    if hwm is not None:
+        start = dt.date(hwm.year + hwm.month // 12, hwm.month % 12 + 1, 1)
+    else:
+        start = periods.agg(F.min("period").alias("p")).first()["p"]
+    pending = sorted(r["period"] for r in unbroken_run(periods, start).collect())
+    for period in pending:
+        rows = source.rows_for([file_name_of(period)]).where(pickup_range([period]))
+        good, bad = prepare_months(rows)
+        if quarantine_path:
+            bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(
+                quarantine_path
+            )
+        staging = f"{table}_staging"
+        props = dict(properties)
+        props.update({"batchsize": str(batchsize), "numPartitions": str(num_partitions)})
+        good.write.option("createTableColumnTypes", declared_column_types()).jdbc(
+            require_encrypted(url), staging, mode="overwrite", properties=props
+        )
+        count = jdbc_query(spark, url, f"SELECT COUNT(*) AS n FROM {quote_identifier(staging)}", properties).first()["n"]
+        publish_month(spark, url, properties, staging, table, log_table, period, int(count))
+    if not pending:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    months = " OR ".join(f'("year" = {p.year} AND "month" = {p.month})' for p in pending)
+    return jdbc_query(spark, url, f"SELECT * FROM {quote_identifier(table)} WHERE {months}", properties)

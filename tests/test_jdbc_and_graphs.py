@@ -58,3 +58,15 @@ def test_isolated_node_gets_teleport_and_dangling_share(spark):
     # Node 3 has no trips out, so its rank is spread evenly; solve the 3-node fixed point.
     r3 = 0.05 / (1 - 0.85 / 3)
     assert abs(got[3] - r3) < 1e-9 and abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_database_jobs_refuse_plain_connections(spark):
+    from farebox.sinks.jdbc import incremental_load_to_jdbc, jdbc_high_water_mark
+
+    # Made-up server names for the test; the URL check fails before any connection.
+    plain = "jdbc:sqlserver://db.example.test:1433;database=trips"
+    with pytest.raises(InsecureConnection):
+        jdbc_high_water_mark(spark, plain, "TAXI_TRIP", {})
+    listing = spark.createDataFrame([], "file_name string, size_bytes bigint, landed_at timestamp_ntz")
+    with pytest.raises(InsecureConnection):
+        incremental_load_to_jdbc(spark, plain, "TAXI_TRIP", "TAXI_TRIP_LOG", {}, listing, None)
