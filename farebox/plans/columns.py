@@ -35,30 +35,37 @@ def _times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_duration_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and their duration in minutes."""
     return _times(spark, tables_dir).withColumn("trip_duration_minutes", trip_duration_minutes())
 
 
 def pickup_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the pickup year."""
     return _times(spark, tables_dir).withColumn("year", pickup_year())
 
 
 def pickup_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the pickup month (1-12)."""
     return _times(spark, tables_dir).withColumn("month", pickup_month())
 
 
 def pickup_day_of_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the pickup weekday (Sunday 1 to Saturday 7)."""
     return _times(spark, tables_dir).withColumn("day_of_week", pickup_day_of_week())
 
 
 def pickup_day_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the full English weekday name."""
     return _times(spark, tables_dir).withColumn("day_name", pickup_day_name())
 
 
 def pickup_month_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the full English month name."""
     return _times(spark, tables_dir).withColumn("month_name", pickup_month_name())
 
 
 def pickup_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows' times and the pickup quarter."""
     return _times(spark, tables_dir).withColumn("quarter", pickup_quarter())
 
 
