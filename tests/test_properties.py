@@ -48,3 +48,32 @@ def test_kept_and_dropped_partition_the_input(spark, rows):
         y, m = int(name[16:20]), int(name[21:23])
         assert (t.year, t.month) == (y, m)
     assert sorted(map(tuple, kept + [tuple(r) for r in dropped]), key=repr) == sorted(rows, key=repr)
+
+
+VALUES = st.one_of(
+    st.integers(min_value=-5000, max_value=5000).map(lambda s: s / 60.0),
+    st.sampled_from([0.0, -0.0, 1e9, -1e9, 1 / 60, 0.5]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(groups=st.lists(st.tuples(st.integers(min_value=1, max_value=3), st.one_of(st.none(), VALUES)), min_size=1, max_size=60))
+def test_nearest_rank_percentiles_match_brute_force(spark, groups):
+    import math
+
+    from farebox.operators.quantiles import nearest_rank_percentiles
+
+    df = spark.createDataFrame(groups, "g int, v double")
+    pct = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", pct).collect()}
+    by_group = {}
+    for g, v in groups:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    assert set(got) == set(by_group)
+    for g, vals in by_group.items():
+        vals.sort()
+        n = len(vals)
+        assert got[g]["n"] == n
+        for name, p in pct.items():
+            assert got[g][name] == vals[max(math.ceil(p * n - 1e-9), 1) - 1]
