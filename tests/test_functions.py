@@ -120,3 +120,18 @@ def test_next_period_file_name_and_url(spark):
     assert [r["p"] for r in out] == [dt.date(2022, 1, 1), dt.date(2022, 2, 1), dt.date(2022, 1, 1)]
     assert out[1]["f"] == "yellow_tripdata_2022-02.parquet"
     assert out[1]["u"] == "https://host/monthly/yellow_tripdata_2022-02.parquet"
+
+
+def test_transform_month_file_names_and_empty_months(spark):
+    from conftest import data_dir
+
+    from farebox.plans.quality import transform_month_file
+
+    d = data_dir("sf0.001")
+    for bad in ["yellow_tripdata_2022-13.parquet", "YELLOW_TRIPDATA_2022-01.PARQUET", "zzz.txt"]:
+        with pytest.raises(ValueError):
+            transform_month_file(spark, d, bad)
+    # A month with no landed rows gives no rows, not an error.
+    assert transform_month_file(spark, d, "yellow_tripdata_2030-01.parquet").count() == 0
+    legacy = transform_month_file(spark, d, "yellow_tripdata_2020-01.parquet")
+    assert legacy.count() > 0 and dict(legacy.dtypes)["VendorID"] == "int" and len(legacy.columns) == 26
