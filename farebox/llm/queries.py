@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import language_id, piece_viterbi, quality_model, quality_rules, source_mix, token_files, top_k_search, word_piece_counts
+from farebox.llm import jaccard_join, language_id, passage_dedup, piece_viterbi, quality_model, quality_rules, source_mix, token_files, top_k_search, word_piece_counts
 from farebox.session import run_dir
 
 
@@ -26,6 +26,16 @@ def id_fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def passages_between_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that documents repeat from earlier ones."""
+    return passage_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model that never saw fold 1 of 3."""
     docs = read_table(spark, folder, "documents")

@@ -79,6 +79,17 @@ def _chunk_ends(data: np.ndarray) -> Iterator[int]:
     yield len(data)
 
 
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of each text begins, counted in bytes from the first text, and each text's first word."""
+    data, begins = text_buffers(texts)
+    first = ~_IS_SPACE[data]
+    first[1:] &= _IS_SPACE[data[:-1]]
+    inner = begins[:-1][np.diff(begins) > 0]
+    first[inner] = ~_IS_SPACE[data[inner]]
+    starts = np.flatnonzero(first)
+    return starts, np.searchsorted(starts, begins)
+
+
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of every text.
 
