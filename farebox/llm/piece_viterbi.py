@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import deque
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import WordMemo, text_blocks
+from farebox.llm.words import WordMemo, kept_by_worker, text_blocks
 
 SPACE = "▁"
 #: How much worse than the rarest piece a character spelled in bytes is.
@@ -138,14 +139,20 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model_hash = zlib.crc32(model)
+
+    def remembered() -> tuple[PieceModel, WordMemo]:
+        """The model, and for each part of a text its ids and the bytes that these spell."""
         pieces = PieceModel(shared.value)
-        # For each part its ids and the bytes that these spell.
+
         def known(part: str) -> tuple[bytes, bytes]:
             ids = pieces.segment(part)
             return np.array(ids, np.int32).tobytes(), b"".join(map(pieces.spelled.__getitem__, ids))
 
-        memo = WordMemo(known, 250_000)
+        return pieces, WordMemo(known, 800_000)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, memo = kept_by_worker(("pieces", model_hash), remembered)
         for batch in text_blocks(batches):
             ids, whole = [], []
             for text in batch.column("text").to_pylist():

@@ -23,11 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.words import text_blocks
+from farebox.llm.words import kept_by_worker, text_blocks
 
 SHARD_TOKENS = 1 << 22
 #: Words, and parts of words, whose ids a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _RANK_BLOCK = 512
 
 SHARD_SCHEMA = (
@@ -191,10 +191,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tokenizer_hash = zlib.crc32(tokenizer_json.encode())
     end = np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PartEncoder(shared.value)
+        encoder = kept_by_worker(("parts", tokenizer_hash), lambda: PartEncoder(shared.value))
         first = TaskContext.get().partitionId() << 32
         doc_ids, encoded, size, number = [], [], 0, 0
 

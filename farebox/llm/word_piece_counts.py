@@ -8,6 +8,7 @@ segmentation (Song et al., "Fast WordPiece Tokenization", 2021).
 
 from __future__ import annotations
 
+import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import WordMemo, text_blocks
+from farebox.llm.words import WordMemo, kept_by_worker, text_blocks
 
 
 class PieceCounter:
@@ -88,9 +89,14 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model_hash = zlib.crc32(model)
+
+    def remembered() -> WordMemo:
         counter = PieceCounter.from_sentencepiece(shared.value)
-        memo = WordMemo(lambda word: counter.count(word.decode()))
+        return WordMemo(lambda word: counter.count(word.decode()), 1_000_000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = kept_by_worker(("counts", model_hash), remembered)
         for batch in text_blocks(batches):
             split = [(text or b"").split() for text in batch.column("text").cast(pa.binary()).to_pylist()]
             tokens = [sum(map(memo.__getitem__, words)) for words in split]

@@ -7,7 +7,9 @@ megabyte, so a very long text needs no more memory than many short ones.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +177,18 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             row = end
 
 
+def kept_by_worker(key: tuple, build: Callable[[], object]) -> object:
+    """What `build` returned for a key, kept from task to task by a reused Python worker.
+
+    Only the last object is kept, so a worker's memory doesn't add up over jobs.
+    """
+    kept = sys.modules.setdefault("farebox_kept_by_worker", ModuleType("farebox_kept_by_worker")).__dict__
+    if kept.get("key") != key:
+        kept["value"] = None
+        kept["value"], kept["key"] = build(), key
+    return kept["value"]
+
+
 class WordMemo(dict):
     """What `compute` returned for each word; starts afresh when it holds `limit` words."""
 
