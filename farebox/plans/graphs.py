@@ -19,23 +19,28 @@ from farebox.sources.tables import TripTables
 CHECKPOINT_EVERY = 8
 
 
-def flow_edges(kept: DataFrame) -> DataFrame:
-    """(src, dst, w): kept trips from pickup zone to dropoff zone, self-loops included."""
-    return (
-        kept.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+def zone_flows(kept: DataFrame) -> DataFrame:
+    """(src, dst, w): trips from pickup zone to dropoff zone, NULL zones included.
+
+    The trips are read once; nodes, edges and totals all come from this small table.
+    """
+    ensure_checkpoint_dir(kept.sparkSession)
+    flows = kept.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    return flows.checkpoint()
+
+
+def flow_edges(flows: DataFrame) -> DataFrame:
+    """Flows between known zones, self-loops included."""
+    return flows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def zone_nodes(kept: DataFrame) -> DataFrame:
-    """Every zone seen as pickup or dropoff of a kept trip, even if the other end is NULL."""
-    zones = kept.select(F.col("PULocationID").alias("id")).union(kept.select(F.col("DOLocationID").alias("id")))
-    return zones.where(F.col("id").isNotNull()).distinct()
+def zone_nodes(flows: DataFrame) -> DataFrame:
+    """Every zone seen as pickup or dropoff, even if the other end is NULL."""
+    return graph_nodes(flows).where(F.col("id").isNotNull())
 
 
 def pagerank(
@@ -81,13 +86,15 @@ def pagerank(
                 break
         else:
             rank = new
-    return rank.select(F.col("id").cast("int").alias("location_id"), F.col("r").alias("rank"))
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
+    return rank.checkpoint().select(F.col("id").cast("int").alias("location_id"), F.col("r").alias("rank"))
 
 
 def zone_flow_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each zone in the directed flow of cleaned trips."""
-    kept = TripTables(spark, tables_dir).kept_trips()
-    return pagerank(flow_edges(kept), nodes=zone_nodes(kept))
+    flows = zone_flows(TripTables(spark, tables_dir).kept_trips())
+    return pagerank(flow_edges(flows), nodes=zone_nodes(flows))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -99,29 +106,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for i in range(max_iter):
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    for _ in range(max_iter):
         offered = both.join(labels.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
             F.min("label").alias("offer")
         )
-        new = labels.join(offered, "id", "left").select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            new = new.checkpoint()
+        new = labels.join(offered, "id", "left").select("id", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still change after {max_iter} rounds")
 
 
 def zone_connected_components(spark: SparkSession, tables_dir: str, share: float = 1e-4) -> DataFrame:
     """Regions of zones linked by busy routes: trips both ways at least ``share`` of all kept trips."""
-    kept = TripTables(spark, tables_dir).kept_trips()
-    edges = flow_edges(kept)
-    total = edges.agg(F.sum("w").alias("n")).first()["n"] or 0
+    flows = zone_flows(TripTables(spark, tables_dir).kept_trips())
+    edges = flow_edges(flows)
+    total = flows.agg(F.sum("w").alias("n")).first()["n"] or 0
     pairs = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
     )
     busy = pairs.groupBy("a", "b").agg(F.sum("w").alias("w")).where(F.col("w") >= F.lit(share * total))
-    comps = connected_components(zone_nodes(kept), busy)
+    comps = connected_components(zone_nodes(flows), busy)
     return comps.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("component_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farebox.functions.periods import DEFAULT_PREFIX, in_file_month, month_key, period_from_file_name
 from farebox.functions.text import nfc
 from farebox.functions.trips import derived_columns
-from farebox.operators.conform import conform_schema, drift_actions, match_columns, split_rejects
+from farebox.operators.conform import REJECT_REASON, conform_schema, drift_actions, match_columns, split_rejects
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.trips import enrich_trips, filter_to_file_month, misfiled_trips, to_target_rows
 from farebox.schema import DROPOFF, PICKUP, SOURCE_FILE, SOURCE_NAMES, TARGET_NAMES, TRIP_FILE_NAMES
@@ -269,5 +269,6 @@ __all__ = [
 
 
 def transform_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed file of both formats as target rows: kept by the month rule and enriched."""
-    return to_target_rows(TripTables(spark, tables_dir).all_trip_rows())
+    """What a backfill loads: rows of both formats that the month rule keeps and the target can hold, enriched."""
+    rows = TripTables(spark, tables_dir).all_trip_rows(with_reason=True)
+    return to_target_rows(rows.where(F.col(REJECT_REASON).isNull()))

@@ -26,6 +26,8 @@ from farebox.functions.trips import (
     trip_duration_minutes,
     trip_seconds,
 )
+from farebox.operators.conform import conform_schema
+from farebox.operators.trips import filter_to_file_month
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quantiles import nearest_rank_percentiles
 from farebox.schema import CHARGE_COLUMNS, PICKUP, SOURCE_FILE, TRIP_FILE_NAMES
@@ -384,11 +386,15 @@ def stratified_trip_sample(spark: SparkSession, tables_dir: str, fraction: float
     """A Bernoulli sample of kept trips: every row is drawn independently with ``fraction``.
 
     Independent per-row draws are stratified by construction, so each month's
-    sample size is binomial around ``fraction * n``.  The seed makes the draw
-    repeatable for the same input files.
+    sample size is binomial around ``fraction * n``.  A draw is a hash of the seed and
+    the row's place in its stored file, so the same seed gives the same rows however
+    the files are split into tasks.
     """
-    kept = _kept(spark, tables_dir)
-    return kept.where(F.rand(seed) < fraction).select(*TRIP_FILE_NAMES)
+    t = TripTables(spark, tables_dir)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(1 << 40)) < fraction * (1 << 40)
+    parts = [conform_schema(rows.where(drawn)) for rows in (t.trip_records, t.legacy_trip_records)]
+    return filter_to_file_month(parts[0].unionByName(parts[1])).select(*TRIP_FILE_NAMES)
 
 
 __all__ = [

@@ -13,12 +13,16 @@ object-store URIs alike.
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.periods import DEFAULT_PREFIX, period_from_file_name
 from farebox.plans.control import catalog_answers
-from farebox.sources.fetch_task import ABSENT_STATUSES, FETCH_SCHEMA, fetch_batches
+from farebox.sources.fetch_task import ABSENT_STATUSES, FETCH_SCHEMA, fetch_batches, landing_fs
+
 
 def fetch_files(manifest: DataFrame, landing_dir: str, timeout: float = 60.0, tasks: int | None = None) -> DataFrame:
     """Fetch every manifest row ``(period, file_name, url)``; returns one status row per file.
@@ -28,7 +32,8 @@ def fetch_files(manifest: DataFrame, landing_dir: str, timeout: float = 60.0, ta
     """
     spark = manifest.sparkSession
     n = tasks or max(1, min(manifest.count(), spark.sparkContext.defaultParallelism))
-    spread = manifest.select("period", "file_name", "url").repartition(n, "file_name")
+    size = F.col("content_length") if "content_length" in manifest.columns else F.lit(None)
+    spread = manifest.select("period", "file_name", "url", size.cast("bigint").alias("content_length")).repartition(n)
     status = spread.mapInArrow(fetch_batches(landing_dir, timeout), FETCH_SCHEMA)
     if spark.sparkContext.getCheckpointDir() is None:
         from farebox.session import ensure_checkpoint_dir
@@ -111,6 +116,15 @@ class SourceError(RuntimeError):
     """The source answered with a status that is neither success nor absence."""
 
 
+def publish(staging_dir: str, landing_dir: str, file_names: list[str]) -> None:
+    """Move staged files into the landing area, in the given order."""
+    filesystem, staged = landing_fs(staging_dir)
+    landing = landing_fs(landing_dir)[1].rstrip("/")
+    filesystem.create_dir(landing, recursive=True)
+    for name in file_names:
+        filesystem.move(f"{staged}/{name}", f"{landing}/{name}")
+
+
 def incremental_ingest(
     landed_files: DataFrame,
     source_catalog: DataFrame,
@@ -122,18 +136,29 @@ def incremental_ingest(
 ) -> DataFrame:
     """Land every file published after the newest landed month, stopping at the first one not published.
 
-    Returns ``(period, file_name, url, bytes)`` for the months landed in this
-    run, with the announced size.  A server error ends the run with
-    :class:`SourceError` after the earlier months have landed.
+    Files are fetched side by side into a staging folder beside the landing area, and only
+    the unbroken run of successes is published, so a failed month is never skipped: the next
+    run starts with it.  Returns ``(period, file_name, url, bytes)`` for the months landed in
+    this run.  A server error or failed fetch ends the run with :class:`SourceError` after
+    the earlier months have landed.
     """
     plan, _ = ingest_plan(landed_files, source_catalog, start_year)
     plan = plan.checkpoint(eager=True)
     to_fetch = rewrite_urls(plan.where("fetch"), source_base, mirror_base)
-    fetched = fetch_files(to_fetch, landing_dir, timeout) if to_fetch.count() else None
-    failed = [] if fetched is None else fetched.where(F.col("status") != "landed").collect()
+    staging = f"{landing_dir.rstrip('/')}-staging/{uuid.uuid4().hex}"
+    answers = sorted(fetch_files(to_fetch, staging, timeout).collect(), key=lambda r: r["period"]) if to_fetch.count() else []
+    good = [r["file_name"] for r in itertools.takewhile(lambda r: r["status"] == "landed", answers)]
+    if good:
+        publish(staging, landing_dir, good)
+    if len(good) < len(answers):
+        # What was staged after the failed month is fetched again by the next run.
+        filesystem, staged = landing_fs(staging)
+        for r in answers[len(good) :]:
+            if r["status"] == "landed":
+                filesystem.delete_file(f"{staged}/{r['file_name']}")
+        failed = answers[len(good)]
+        raise SourceError(f"fetch failed for {failed['file_name']}: {failed['error']}")
     stop = plan.where(~F.col("fetch")).select("period", "http_status").collect()
-    if failed:
-        raise SourceError(f"fetch failed for {[r['file_name'] for r in failed]}: {failed[0]['error']}")
     if stop and stop[0]["http_status"] not in ABSENT_STATUSES:
         raise SourceError(f"source answered {stop[0]['http_status']} for {stop[0]['period']}")
     return plan.where("fetch").select("period", "file_name", "url", F.col("content_length").alias("bytes"))

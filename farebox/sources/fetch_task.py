@@ -21,28 +21,49 @@ ABSENT_STATUSES = (403, 404)
 CHUNK = 8 * 1024 * 1024
 
 
-def _landing_fs(landing_dir: str):
+def landing_fs(landing_dir: str):
+    """A file system for Python and the folder's path in it.
+
+    Hadoop's names of object stores are turned into those that pyarrow knows.
+    """
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(landing_dir) if "://" in landing_dir else (fs.LocalFileSystem(), landing_dir)
+    scheme, colon, rest = landing_dir.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/") if colon else landing_dir
+    if scheme in ("s3a", "s3n"):
+        scheme = "s3"
+    elif scheme in ("wasb", "wasbs"):
+        scheme, rest = scheme.replace("wasb", "abfs"), rest.replace(".blob.", ".dfs.", 1)
+    return fs.FileSystem.from_uri(f"{scheme}:{rest}")
+
 
+def fetch_one(url: str, landing_dir: str, file_name: str, timeout: float, size: int | None = None) -> int:
+    """Copy one URL to ``landing_dir/file_name`` unchanged; returns the bytes written.
 
-def fetch_one(url: str, landing_dir: str, file_name: str, timeout: float) -> int:
-    """Copy one URL to ``landing_dir/file_name`` unchanged; returns the bytes written."""
-    filesystem, base = _landing_fs(landing_dir)
+    A copy whose length differs from the one the server announces, or from ``size``, is an
+    error and leaves nothing behind.
+    """
+    filesystem, base = landing_fs(landing_dir)
     base = base.rstrip("/")
     filesystem.create_dir(base, recursive=True)
     tmp = f"{base}/.{file_name}.{uuid.uuid4().hex}.part"
     written = 0
-    with urllib.request.urlopen(url, timeout=timeout) as resp:
-        with filesystem.open_output_stream(tmp) as out:
-            while True:
-                block = resp.read(CHUNK)
-                if not block:
-                    break
-                out.write(block)
-                written += len(block)
-    filesystem.move(tmp, f"{base}/{file_name}")
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            announced = resp.headers.get("Content-Length")
+            with filesystem.open_output_stream(tmp) as out:
+                while block := resp.read(CHUNK):
+                    out.write(block)
+                    written += len(block)
+        for expected in (announced and int(announced), size):
+            if expected is not None and written != expected:
+                raise OSError(f"got {written} of {expected} bytes")
+        filesystem.move(tmp, f"{base}/{file_name}")
+    except BaseException:
+        if filesystem.get_file_info(tmp).is_file:
+            filesystem.delete_file(tmp)
+        raise
     return written
 
 
@@ -53,12 +74,12 @@ def fetch_batches(landing_dir: str, timeout: float):
             out = {"period": [], "file_name": [], "status": [], "bytes": [], "error": []}
             for r in rows:
                 try:
-                    n = fetch_one(r["url"], landing_dir, r["file_name"], timeout)
+                    n = fetch_one(r["url"], landing_dir, r["file_name"], timeout, r["content_length"])
                     status, err = "landed", None
                 except urllib.error.HTTPError as e:
                     n, status, err = None, ("absent" if e.code in ABSENT_STATUSES else "error"), f"HTTP {e.code}"
                 except Exception as e:
-                    n, status, err = None, "error", f"{type(e).__name__}: {e}"[:500]
+                    n, status, err = None, "error", f"{type(e).__name__}: {e}"
                 out["period"].append(r["period"])
                 out["file_name"].append(r["file_name"])
                 out["status"].append(status)

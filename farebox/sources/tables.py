@@ -71,7 +71,3 @@ class TripTables:
         Identical rows all stay.  This is the input of every report.
         """
         return filter_to_file_month(self.all_trip_rows())
-
-
-def kept_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).kept_trips()

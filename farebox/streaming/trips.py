@@ -1,197 +1,130 @@
 """Structured Streaming jobs over a landing folder of monthly trip files.
 
-Files are picked up as they appear; each run processes what has arrived since
-the last one (``trigger(availableNow=True)``) and stops, and the checkpoint
-folder records which files were taken, so a restart neither skips nor repeats
-a file.  Row tags come from ``_metadata.file_name``.
-
-Sinks are exactly-once:
-
-* the loaded target uses the Parquet file sink, whose commit log lists only
-  files of finished batches;
-* deduplicated rows are written per batch id, partitioned by pickup month,
-  and each batch checks its rows against earlier batches' rows of the same
-  months only;
-* windowed counts run in update mode with an event-time watermark, so window
-  state is dropped once the watermark passes it, and each batch's updated
-  counts are written to a folder named by its batch id (a replayed batch
-  overwrites its own folder).  The final count of a window is its value in the
-  latest batch that updated it.
-
-The watermark delay bounds state, and rows older than the watermark at the
-time they arrive are dropped by Spark.  Kept trips lie in their file's month
-and files land within weeks of the month's end, so the default delay of 93
-days (about a quarter) keeps every row of files that arrive in order.
+The stream is one of file names. Each run takes the files that have arrived since the last
+one (``trigger(availableNow=True)``) and stops; the checkpoint folder records which files
+were taken, so a restart neither skips nor repeats a file. A batch reads each of its files
+with the file's own schema, so a folder may hold both file formats side by side.
+
+Every batch writes to a folder named by its batch id and overwrites that folder when it is
+replayed. Window counts are kept as each batch's partial counts and added up when they are
+read, so a file counts in full however late it arrives, and no window state is held in
+memory. Partial counts are partitioned by window month.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.periods import period_of
-from farebox.operators.conform import REJECT_REASON, conform_schema
+from farebox.operators.conform import REJECT_REASON
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.trips import enrich_trips, filter_to_file_month
-from farebox.schema import PICKUP, SOURCE_FILE, SOURCE_SCHEMA, TARGET_NAMES, TARGET_SCHEMA, TRIP_FILE_NAMES, TRIP_FILE_SCHEMA
+from farebox.schema import PICKUP, TARGET_NAMES, TARGET_SCHEMA, TRIP_FILE_NAMES, TRIP_FILE_SCHEMA
+from farebox.sources.landing import read_trip_files
 
-DEFAULT_DELAY = "93 days"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_trip_stream(spark: SparkSession, landing_dir: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Trip rows of files arriving in ``landing_dir``, tagged with ``source_file``.
+def for_each_batch_of_files(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    handle: Callable[[DataFrame, int], None],
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Call ``handle(rows, batch_id)`` with the conformed rows of newly arrived files.
 
-    A stream needs one schema for all its files; it defaults to the target's
-    source columns.  Only names ending in ``.parquet`` are read.
+    Only names ending in ``.parquet`` are read. Only the batch's file names reach the driver.
     """
-    reader = spark.readStream.schema(schema or SOURCE_SCHEMA).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(landing_dir)
-    return df.select(F.col("_metadata.file_name").alias(SOURCE_FILE), *[F.col(c) for c in df.columns])
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(r["path"] for r in batch.collect())
+        if paths:
+            handle(read_trip_files(spark, paths), batch_id)
 
-EVENT_TIME = "_event_time"
-
-
-def _run(query: StreamingQuery) -> None:
+    query = (
+        reader.load(landing_dir)
+        .select("path")
+        .writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-@contextmanager
-def utc_session(spark: SparkSession):
-    """Run with the session clock on UTC, where zone-free and zoned timestamps convert exactly.
-
-    Watermarks need a zoned event time; casting the zone-free pickup under UTC
-    keeps the wall-clock reading unchanged, with no clock-change gaps.
-    """
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-
-
-def with_event_time(df: DataFrame, delay: str) -> DataFrame:
-    """Add the zoned event time of the pickup and a watermark on it."""
-    return df.withColumn(EVENT_TIME, F.col(PICKUP).cast("timestamp")).withWatermark(EVENT_TIME, delay)
-
-
-def _window_columns(w: str = "w"):
-    return [
-        F.col(f"{w}.start").cast("timestamp_ntz").alias("window_start"),
-        F.col(f"{w}.end").cast("timestamp_ntz").alias("window_end"),
-    ]
-
-
-def stream_load(
-    spark: SparkSession, landing_dir: str, target_path: str, quarantine_path: str, checkpoint_dir: str, schema=None
-) -> DataFrame:
+def stream_load(spark: SparkSession, landing_dir: str, target_path: str, quarantine_path: str, checkpoint_dir: str) -> DataFrame:
     """Load every arrived file's in-month rows, enriched, into a Parquet target partitioned by year and month.
 
     Unlike the incremental batch load, every file counts, in any order, once.
     Rows that do not fit the target go to ``quarantine_path``.  Returns the
     target's rows.
     """
-    rows = conform_schema(read_trip_stream(spark, landing_dir, schema), with_reason=True)
-    kept = filter_to_file_month(rows)
-    good = enrich_trips(kept.where(F.col(REJECT_REASON).isNull())).select(*TARGET_NAMES)
-    bad = kept.where(F.col(REJECT_REASON).isNotNull())
-    q1 = (
-        good.writeStream.format("parquet")
-        .option("path", target_path)
-        .option("checkpointLocation", checkpoint_dir + "/target")
-        .partitionBy("year", "month")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        bad.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", checkpoint_dir + "/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q1)
-    _run(q2)
-    return spark.read.schema(TARGET_SCHEMA).parquet(target_path).select(*TARGET_NAMES)
 
+    def load(rows: DataFrame, batch_id: int) -> None:
+        kept = filter_to_file_month(rows)
+        good = enrich_trips(kept.where(F.col(REJECT_REASON).isNull())).select(*TARGET_NAMES)
+        good.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target_path}/batch={batch_id}")
+        kept.where(F.col(REJECT_REASON).isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
-def _kept_stream(spark: SparkSession, landing_dir: str, schema=None) -> DataFrame:
-    return filter_to_file_month(conform_schema(read_trip_stream(spark, landing_dir, schema)))
+    for_each_batch_of_files(spark, landing_dir, checkpoint_dir, load)
+    if not _exists(spark, target_path):
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    schema = T.StructType([*TARGET_SCHEMA.fields, T.StructField("batch", T.LongType(), True)])
+    return spark.read.schema(schema).parquet(target_path).select(*TARGET_NAMES)
 
 
-def _changelog_sink(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+def quarter_hour_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """(window_start, PULocationID, trips): kept trips per quarter of an hour over all files so far."""
 
+    def count(rows: DataFrame, batch_id: int) -> None:
+        start = F.window(PICKUP, "15 minutes")["start"].cast("timestamp_ntz").alias("window_start")
+        counts = filter_to_file_month(rows).groupBy(start, "PULocationID").agg(F.count(F.lit(1)).alias("trips"))
+        counts.withColumn("window_month", F.date_format("window_start", "yyyy-MM")).write.mode("overwrite").partitionBy(
+            "window_month"
+        ).parquet(f"{out_dir}/batch={batch_id}")
 
-def latest_values(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Final value per key: the row of the latest batch that emitted the key."""
-    log = spark.read.schema(schema + ", batch long").parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+    for_each_batch_of_files(spark, landing_dir, checkpoint_dir, count)
+    schema = "window_start timestamp_ntz, PULocationID int, trips bigint, batch bigint, window_month string"
+    parts = spark.read.schema(schema).parquet(out_dir) if _exists(spark, out_dir) else spark.createDataFrame([], schema)
+    return parts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
 
 
-def stream_trip_counts_15min(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, schema=None
-) -> DataFrame:
+def stream_trip_counts_15min(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Kept trips per pickup zone in 15-minute pickup windows, maintained as files arrive."""
-    with utc_session(spark):
-        kept = with_event_time(_kept_stream(spark, landing_dir, schema), delay)
-        agg = kept.groupBy(F.window(EVENT_TIME, "15 minutes").alias("w"), "PULocationID").agg(
-            F.count(F.lit(1)).alias("trips")
-        )
-        agg = agg.select(*_window_columns(), "PULocationID", "trips")
-        _changelog_sink(agg, out_dir, checkpoint_dir)
-    schema_str = "window_start timestamp_ntz, window_end timestamp_ntz, PULocationID int, trips bigint"
-    return latest_values(spark, out_dir, ["window_start", "PULocationID"], schema_str)
+    end = (F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).alias("window_end")
+    return quarter_hour_counts(spark, landing_dir, out_dir, checkpoint_dir).select("window_start", end, "PULocationID", "trips")
 
 
 def stream_borough_demand_sliding(
-    spark: SparkSession,
-    landing_dir: str,
-    zone_lookup: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    delay: str = DEFAULT_DELAY,
-    schema=None,
+    spark: SparkSession, landing_dir: str, zone_lookup: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Kept trips per pickup borough in one-hour windows sliding every 15 minutes."""
+    """Kept trips per pickup borough in one-hour windows sliding every 15 minutes.
+
+    Built from the counts per quarter of an hour, each of which lies in four windows.
+    """
     zones = bounded_broadcast(zone_lookup.select(F.col("location_id").alias("PULocationID"), "borough"))
-    with utc_session(spark):
-        kept = with_event_time(_kept_stream(spark, landing_dir, schema), delay)
-        joined = kept.join(zones, "PULocationID", "left")
-        agg = joined.groupBy(F.window(EVENT_TIME, "1 hour", "15 minutes").alias("w"), "borough").agg(
-            F.count(F.lit(1)).alias("trips")
-        )
-        agg = agg.select(*_window_columns(), "borough", "trips")
-        _changelog_sink(agg, out_dir, checkpoint_dir)
-    schema_str = "window_start timestamp_ntz, window_end timestamp_ntz, borough string, trips bigint"
-    return latest_values(spark, out_dir, ["window_start", "borough"], schema_str)
+    counts = quarter_hour_counts(spark, landing_dir, out_dir, checkpoint_dir).join(zones, "PULocationID", "left")
+    by_borough = counts.groupBy("window_start", "borough").agg(F.sum("trips").alias("trips"))
+    starts = F.array(*[F.col("window_start") - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 15, 30, 45)])
+    sliding = by_borough.withColumn("window_start", F.explode(starts)).groupBy("window_start", "borough").agg(F.sum("trips").alias("trips"))
+    return sliding.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "borough", "trips")
 
 
 def _dedupe_batch(spark: SparkSession, out_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(rows: DataFrame, batch_id: int) -> None:
         # Copies inside the batch collapse in the map-side partial aggregate,
         # so a hot group of identical rows costs one row per task.
-        fresh = batch.dropDuplicates(TRIP_FILE_NAMES).withColumn("pickup_month", period_of(PICKUP))
+        fresh = rows.select(*TRIP_FILE_NAMES).dropDuplicates().withColumn("pickup_month", period_of(PICKUP))
         months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
         known = [m for m in months if m is not None]
         emitted = spark.read.schema(DEDUPED_SCHEMA).parquet(out_dir) if _exists(spark, out_dir) else None
@@ -224,7 +157,7 @@ DEDUPED_SCHEMA = T.StructType(
 )
 
 
-def stream_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, schema=None) -> DataFrame:
+def stream_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Each distinct row of the streamed files once (all 20 columns, NULLs equal).
 
     Each micro-batch is deduplicated on its own, then compared with the rows
@@ -234,14 +167,7 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     written in one job under its batch id, so a replayed batch rewrites the
     same rows and a restart emits nothing twice.
     """
-    rows = conform_schema(read_trip_stream(spark, landing_dir, schema)).select(*TRIP_FILE_NAMES)
-    q = (
-        rows.writeStream.foreachBatch(_dedupe_batch(spark, out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    for_each_batch_of_files(spark, landing_dir, checkpoint_dir, _dedupe_batch(spark, out_dir))
     if not _exists(spark, out_dir):
         return spark.createDataFrame([], TRIP_FILE_SCHEMA)
     return spark.read.schema(DEDUPED_SCHEMA).parquet(out_dir).select(*TRIP_FILE_NAMES)
