@@ -53,6 +53,13 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             ends.append(np.array([part[0] + int(runs[part[0] : part[1]].argmin())]))
     chosen = np.union1d(chosen, np.concatenate(ends)).astype(np.int64)
     chosen = chosen[long_enough[owner[chosen]]]
+    # In text that repeats itself at once, a seed's first place stands for the next ones;
+    # alignment goes on from there.
+    order = np.lexsort((chosen, runs[chosen], owner[chosen]))
+    at = chosen[order]
+    again = np.zeros(len(at), bool)
+    again[1:] = (runs[at[1:]] == runs[at[:-1]]) & (owner[at[1:]] == owner[at[:-1]]) & (at[1:] - at[:-1] <= MARGIN)
+    chosen = np.sort(at[~again])
     return runs[chosen], owner[chosen], chosen - run_begins[owner[chosen]]
 
 
