@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farebox.session import ensure_checkpoint_dir
 
 HASH_RANGES = 1 << 16
+BLOCK_RANGES = 1 << 8
 WEIGHTS = (5, 2, 1)
 
 
@@ -128,19 +129,22 @@ def mix_sources(docs: DataFrame, quotas: Mapping[str | None, float], most: int =
         shares.append((group["_group"], uses, rest))
     share = spark.createDataFrame(shares, "_group string, _uses long, _rest long")
 
-    before = F.sum("words").over(Window.partitionBy("_group").orderBy("_range")) - F.col("words")
-    cut = (
-        ranges.withColumn("_before", before)
-        .join(share, "_group")
-        .where((F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("words") >= F.col("_rest")))
-        .select("_group", F.col("_range").alias("_cut"), "_before")
-    )
+    def reached(sums: DataFrame, place: str) -> DataFrame:
+        """Where each set's sums, in order, reach its `_missing` words, and how many of them are missing there."""
+        before = F.sum("words").over(Window.partitionBy("_group").orderBy(place)) - F.col("words")
+        return sums.withColumn("_missing", F.col("_missing") - before).where("_missing > 0 and _missing <= words").drop("words")
+
+    # First the block of ranges, then the range in it, so that no window is longer than BLOCK_RANGES.
+    blocks = ranges.select("_group", "_range", "words", F.floor(F.col("_range") / BLOCK_RANGES).alias("_block"))
+    sums = blocks.groupBy("_group", "_block").agg(F.sum("words").alias("words"))
+    block = reached(sums.join(F.broadcast(share.select("_group", F.col("_rest").alias("_missing"))), "_group"), "_block")
+    cut = reached(blocks.join(F.broadcast(block), ["_group", "_block"]), "_range").select("_group", F.col("_range").alias("_cut"), "_missing")
     # One row per set of sources.
     plan = share.join(cut, "_group", "left").checkpoint()
     rows = keyed.join(F.broadcast(plan), "_group", "left")
     at_cut = F.col("_range") == F.col("_cut")
     in_order = Window.partitionBy("_group").orderBy("_order", "doc_id", "size")
-    missing = F.col("_rest") - F.col("_before") - (F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    missing = F.col("_missing") - (F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     split = rows.where(at_cut).withColumn("_more", F.least(F.greatest(missing, F.lit(0)), F.col("size")))
     others = rows.where(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "_more", F.when(F.col("_range") < F.col("_cut"), F.col("size")).otherwise(F.lit(0))
