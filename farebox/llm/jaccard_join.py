@@ -324,5 +324,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # A document's class: its component, or its node if that has no link, or itself if it's empty.
     rows = profiles.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     rows = rows.withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))).checkpoint()
-    first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
+    first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # Dealt out apart from the rows, so that adaptive execution can split a large class in the join.
+    first = first.where("n > 1").select("class", "first").repartition("first")
     return rows.join(first, "class", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
