@@ -57,13 +57,20 @@ def match_columns(
     return mapping
 
 
+def _fitted(src: Column, src_type: T.DataType, target_type: T.DataType) -> Column:
+    """The value in the target type; NULL where it is out of range or would lose a fraction."""
+    fitted = src.try_cast(target_type)
+    if isinstance(src_type, T.FractionalType) and isinstance(target_type, T.IntegralType):
+        return F.when(fitted.cast(src_type) == src, fitted)
+    return fitted
+
+
 def _fit_check(src: Column, src_type: T.DataType, name: str, target_type: T.DataType) -> Column | None:
     """A column that is a reason string when the value does not fit, else NULL."""
     checks = []
     if src_type != target_type and not isinstance(target_type, (T.StringType, T.TimestampNTZType)):
-        # try_cast yields NULL exactly when a non-NULL value cannot be represented.
         checks.append(
-            F.when(src.isNotNull() & src.try_cast(target_type).isNull(), F.lit(f"out_of_range:{name}"))
+            F.when(src.isNotNull() & _fitted(src, src_type, target_type).isNull(), F.lit(f"out_of_range:{name}"))
         )
     limit = MAX_LENGTHS.get(name)
     if limit is not None:
@@ -108,8 +115,8 @@ def conform_schema(
         if stype == ttype:
             out.append(src.alias(name))
         else:
-            # try_cast keeps the job alive; the check above reports the rows it nulls.
-            out.append(src.try_cast(ttype).alias(name))
+            # The job stays alive; the check above reports the rows whose value becomes NULL.
+            out.append(_fitted(src, stype, ttype).alias(name))
 
     reason = F.coalesce(*reasons) if len(reasons) > 1 else (reasons[0] if reasons else F.lit(None).cast("string"))
     if on_violation == "raise":

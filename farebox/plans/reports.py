@@ -283,8 +283,10 @@ def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per month against the calendar month before (NULL across a gap)."""
     m = _monthly(spark, tables_dir).withColumn("period", F.make_date("year", "month", F.lit(1)))
-    prev = m.select(F.add_months("period", 1).alias("period"), F.col("trips").alias("prev_trips"))
-    out = m.join(prev, "period", "left")
+    # One row per month, so a single ordered window stays small.
+    by_month = Window.orderBy("period")
+    follows = F.lag("period").over(by_month) == F.add_months("period", -1)
+    out = m.withColumn("prev_trips", F.when(follows, F.lag("trips").over(by_month)))
     return out.select(
         "year", "month", "trips", "prev_trips", (F.col("trips") / F.col("prev_trips") - 1).alias("growth")
     )

@@ -62,3 +62,10 @@ def test_drift_actions(spark):
     assert acts["trip_distance"] == "keep"
     acts = {r[1]: r[4] for r in drift_actions("t", df.drop("extra").schema, SOURCE_COLUMNS)}
     assert acts["extra"] == "missing"
+
+
+def test_a_fraction_is_rejected_where_the_target_holds_whole_numbers(spark):
+    df = spark.createDataFrame([_legacy_row()], LEGACY)
+    rows = df.withColumn("PULocationID", F.lit(10.0)).union(df.withColumn("PULocationID", F.lit(10.7)))
+    found = [(r["PULocationID"], r["reject_reason"]) for r in conform_schema(rows, with_reason=True).collect()]
+    assert sorted(found, key=str) == [(10, None), (None, "out_of_range:PULocationID")]
