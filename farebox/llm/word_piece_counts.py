@@ -20,13 +20,21 @@ from farebox.llm.words import WordMemo, kept_by_worker, text_blocks
 
 
 class PieceCounter:
-    """`starts` are the pieces that can begin a word, `continuations` those that can follow."""
+    """`starts` are the pieces that can begin a word, `continuations` those that can follow.
 
-    def __init__(self, starts: Iterable[str], continuations: Iterable[str]):
+    With `spell_out`, no word is unknown: one that begins with none of `starts` has a piece for
+    the space before it, and a character without a piece has one for each of its UTF-8 bytes.
+    """
+
+    def __init__(self, starts: Iterable[str], continuations: Iterable[str], spell_out: bool = False):
+        self.spell_out = spell_out
+        starts, continuations = list(starts), list(continuations)
+        # A character's bytes count as one piece of the trie that stands for several.
+        spelled = {ch for piece in starts + continuations for ch in piece} - set(continuations) if spell_out else set()
         # Node 0 begins a word, node 1 continues one.
         self.next: list[dict[str, int]] = [{}, {}]
         accepting = [False, False]
-        for root, pieces in ((0, starts), (1, continuations)):
+        for root, pieces in ((0, starts), (1, [*continuations, *spelled])):
             for piece in filter(None, pieces):
                 node = root
                 for ch in piece:
@@ -38,13 +46,15 @@ class PieceCounter:
                 accepting[node] = True
         self.fail: list[int | None] = [None] * len(self.next)
         self.popped = [0] * len(self.next)
+        if spell_out:
+            self.fail[0], self.popped[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             node = queue.popleft()
             for ch, child in self.next[node].items():
                 queue.append(child)
                 if accepting[child]:
-                    self.fail[child], self.popped[child] = 1, 1
+                    self.fail[child], self.popped[child] = 1, len(ch.encode()) if node == 1 and ch in spelled else 1
                     continue
                 back, popped = self.fail[node], self.popped[node]
                 while back is not None and ch not in self.next[back]:
@@ -55,25 +65,33 @@ class PieceCounter:
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> PieceCounter:
-        """Pieces marked with a leading space begin words; the others continue them."""
+        """Pieces marked with a leading space begin words; the others continue them.
+
+        The space's own piece begins the words that no marked piece does. Byte pieces spell out
+        the characters that have no piece.
+        """
         from sentencepiece import SentencePieceProcessor
 
         source = SentencePieceProcessor(model_proto=model)
         ids = range(source.get_piece_size())
         pieces = [source.id_to_piece(i) for i in ids if not (source.is_control(i) or source.is_unknown(i) or source.is_byte(i))]
         starts = [p[1:] for p in pieces if p[0] == "▁"]
-        return cls([p for p in starts if "▁" not in p], [p for p in pieces if "▁" not in p])
+        return cls([p for p in starts if "▁" not in p], [p for p in pieces if "▁" not in p], "▁" in pieces and any(map(source.is_byte, ids)))
 
     def count(self, word: str) -> int:
-        """Pieces of one word; 1, an unknown piece, if greedy matching gets stuck."""
+        """Pieces of one word; without `spell_out` 1, an unknown piece, if greedy matching gets stuck."""
         node, total = 0, 0
         for ch in word:
             while ch not in self.next[node]:
+                if node == 1 and self.spell_out:
+                    total += len(ch.encode())
+                    break
                 total += self.popped[node]
                 node = self.fail[node]
                 if node is None:
                     return 1
-            node = self.next[node][ch]
+            else:
+                node = self.next[node][ch]
         while node > 1:
             total += self.popped[node]
             node = self.fail[node]

@@ -166,6 +166,32 @@ def test_word_piece_counts_equal_the_greedy_segmentation(docs, odd_rows):
     assert all((r.n_tokens >= r.n_words) and (r.n_tokens > 0) == (r.n_words > 0) for r in rows)
 
 
+def test_word_piece_counts_equal_plain_greedy_matching_with_the_vocabulary(sf_dir):
+    from pyarrow import parquet
+    from sentencepiece import SentencePieceProcessor
+
+    model = queries.tokenizer_file("piece_bpe_32k.model")
+    source = SentencePieceProcessor(model_proto=model)
+    known = {source.id_to_piece(i) for i in range(source.get_piece_size()) if not (source.is_control(i) or source.is_unknown(i) or source.is_byte(i))}
+    longest = max(map(len, known))
+
+    def greedy(word):
+        rest, n = "▁" + word, 0
+        while rest:
+            size = next((k for k in range(min(longest, len(rest)), 0, -1) if rest[:k] in known), 0)
+            n += 1 if size else len(rest[0].encode())
+            rest = rest[size or 1 :]
+        return n
+
+    counter = word_piece_counts.PieceCounter.from_sentencepiece(model)
+    # Made-up words: a long number, Chinese without spaces, rare characters at any place.
+    made_up = ["4467920212765298", "我们今天去北京看长城", "🙂", "a🙂b", "x𒀀", "𒀀𒀀the", "7", "é1ü", "<0x41>"]
+    texts = parquet.read_table(f"{sf_dir}/documents.parquet", columns=["text"])["text"].to_pylist()[:300]
+    found = {word for text in texts for word in re.findall(SPACES, text or "") if "▁" not in word}
+    assert {word: counter.count(word) for word in found | set(made_up)} == {word: greedy(word) for word in found | set(made_up)}
+    assert counter.count(made_up[0]) > 10 and counter.count(made_up[1]) > 4
+
+
 def test_top_k_equals_brute_force(spark):
     r = np.random.default_rng(1)
     centers = r.normal(0, 5, (5, 8))
