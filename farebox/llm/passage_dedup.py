@@ -1,7 +1,8 @@
 """Find passages that texts repeat from one another, word for word or nearly so.
 
 1. Of every window of runs of K words, the one with the smallest hash is a seed, so two texts
-   that share K + WINDOW - 1 words in a row share a seed.
+   that share K + WINDOW - 1 words in a row share a seed. Where a text repeats itself at once,
+   each stretch of the repetition has seeds of its own.
 2. Each seed is matched with its first place in the corpus only: matches grow with the
    corpus, not with the square of a seed's frequency.
 3. Matches of two texts are chained where both texts have them in the same order. A Fenwick
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.jaccard_join import _runs, _texts
-from farebox.llm.words import shingle_hashes, text_blocks, text_buffers, word_hashes, word_places
+from farebox.llm.words import mix, shingle_hashes, text_blocks, text_buffers, word_hashes, word_places
 from farebox.session import ensure_checkpoint_dir
 
 K = 8
@@ -53,14 +54,16 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             ends.append(np.array([part[0] + int(runs[part[0] : part[1]].argmin())]))
     chosen = np.union1d(chosen, np.concatenate(ends)).astype(np.int64)
     chosen = chosen[long_enough[owner[chosen]]]
-    # In text that repeats itself at once, a seed's first place stands for the next ones;
-    # alignment goes on from there.
-    order = np.lexsort((chosen, runs[chosen], owner[chosen]))
-    at = chosen[order]
-    again = np.zeros(len(at), bool)
-    again[1:] = (runs[at[1:]] == runs[at[:-1]]) & (owner[at[1:]] == owner[at[:-1]]) & (at[1:] - at[:-1] <= MARGIN)
-    chosen = np.sort(at[~again])
-    return runs[chosen], owner[chosen], chosen - run_begins[owner[chosen]]
+    # In text that repeats itself at once, a seed is told apart by how far the repetition has
+    # come, and stands once in every WINDOW words: a long repetition then matches another in
+    # order, from end to end, instead of each of its places matching the same first one.
+    at = chosen[np.lexsort((chosen, runs[chosen], owner[chosen]))]
+    new = np.ones(len(at), bool)
+    new[1:] = (runs[at[1:]] != runs[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]]) | (at[1:] - at[:-1] > MARGIN)
+    stretch = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // WINDOW
+    new[1:] |= stretch[1:] != stretch[:-1]
+    at, stretch = at[new], stretch[new].astype(np.uint64)
+    return runs[at] ^ mix(stretch), owner[at], at - run_begins[owner[at]]
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:

@@ -108,6 +108,15 @@ def test_a_passage_with_small_edits_is_found(spark):
     assert [(r.doc_id, r.begin, r.end) for r in found] == [(2, 0, 98)]
 
 
+def test_a_long_run_of_repeated_words_is_one_passage(spark):
+    """Made-up texts of one word, or of a phrase, over and over; an earlier text has a short run of the same."""
+    for i, phrase in enumerate((["same"], words(20, 7), words(21, 20), words(22, 33))):
+        run = (phrase * 3000)[:3000]
+        rows = [(1, " ".join(words(30, 30) + run[:40])), (2, " ".join(words(31, 90) + run + words(32, 40))), (3, " ".join(words(33, 70) + run + words(34, 50)))]
+        found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 3").collect()
+        assert [(r.begin, r.end) for r in found] == [(70, 3070)], i
+
+
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 15, 20]), np.array([100, 105, 3, 115, 120])
     assert (0, 4, 4) in passage_dedup.chain(x, y)
