@@ -7,12 +7,14 @@
    corpus, not with the square of a seed's frequency.
 3. Matches of two texts are chained where both texts have them in the same order. A Fenwick
    tree over places in the partner finds the best chain to extend, less a cost for the gap.
-4. Chains are aligned word by word, over small edits and out to both ends.
+4. Chains are aligned word by word, over small edits and out beyond both ends. The parts of an
+   alignment that score best, equal words less a cost for differing ones, are the passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +71,8 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """Chain matches (x, y), sorted by x, so that both places grow.
 
-    Returns disjoint chains as (first match, last match, number of matches).
+    Returns disjoint chains as (first match, last match, number of matches). Where two matches
+    are further apart than alignment looks, a new chain begins.
     """
     gap = 1 / GAP_WORDS_PER_SEED
     ranks = np.unique(y, return_inverse=True)[1] + 1
@@ -97,48 +100,106 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
         waiting.append(i)
     used, chains = [False] * len(x), []
     for i in sorted(range(len(x)), key=lambda i: (-score[i], i)):
-        at, first, n = i, i, 0
+        at, first, last, n = i, i, i, 0
         while at >= 0 and not used[at]:
+            if max(xs[first] - xs[at], ys[first] - ys[at]) > REACH:
+                chains.append((first, last, n))
+                last, n = at, 0
             used[at], first, n, at = True, at, n + 1, before[at]
         if n:
-            chains.append((first, i, n))
+            chains.append((first, last, n))
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Align two sequences of word hashes from their common beginning.
+def align(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Align two sequences of word hashes from their beginnings.
 
     After a difference the nearest common run within REACH words is looked for; without one
-    the alignment ends. Returns the lengths aligned in a and b and the number of equal words.
+    the alignment ends. Returns the equal runs as (place in a, place in b, words).
     """
-    i = j = equal = end_a = end_b = 0
+    i = j = 0
+    runs = []
     while True:
-        step = 64
+        step, begin = 64, i
         while i < len(a) and j < len(b):
             n = min(step, len(a) - i, len(b) - j)
             same = a[i : i + n] == b[j : j + n]
             run = n if same.all() else int(same.argmin())
-            i, j, equal = i + run, j + run, equal + run
+            i, j = i + run, j + run
             if run < n:
                 break
             step *= 2
-        end_a, end_b = i, j
-        if i >= len(a) or j >= len(b):
-            return end_a, end_b, equal
+        if i > begin:
+            runs.append((begin, j - (i - begin), i - begin))
         near_a, near_b = a[i : i + REACH + _SYNC_WORDS], b[j : j + REACH + _SYNC_WORDS]
         rows, columns = len(near_a) - _SYNC_WORDS + 1, len(near_b) - _SYNC_WORDS + 1
         if rows <= 0 or columns <= 0:
-            return end_a, end_b, equal
+            return runs
         same = near_a[:rows, None] == near_b[None, :columns]
         for k in range(1, _SYNC_WORDS):
             same &= near_a[k : k + rows, None] == near_b[None, k : k + columns]
         p, q = np.nonzero(same)
         if not len(p):
-            return end_a, end_b, equal
+            return runs
         best = int(np.lexsort((np.abs(p - q), np.maximum(p, q)))[0])
         i, j = i + int(p[best]), j + int(q[best])
 
 
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two short sequences have in the same order, at most (Hyyrö's bit-parallel method)."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = left = (1 << len(a)) - 1
+    for word in b.tolist():
+        both = left & places.get(word, 0)
+        left = (left + both | left - both) & every
+    return len(a) - left.bit_count()
+
+
+def alike(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]], least_equal: float) -> list[tuple[int, int, int, int]]:
+    """Parts of an alignment in which at least the share `least_equal` of the words is equal.
+
+    An equal word gains 1, a differing one costs 1, and the parts with the highest scores are
+    taken (Ruzzo and Tompa, 1999), so none runs on into other text for the sake of a few common
+    words. A part with too few equal words is divided again at the cost at which every part
+    that gains has enough. Returns (begin in a, end in a, begin in b, end in b).
+    """
+    gaps = [(0, 0)]
+    for (x, y, n), (next_x, next_y, _) in zip(runs, runs[1:]):
+        between_a, between_b = a[x + n : next_x], b[y + n : next_y]
+        same = common_words(between_a, between_b) if min(len(between_a), len(between_b)) and len(between_a) + len(between_b) > 2 else 0
+        gaps.append((same, max(len(between_a), len(between_b)) - same))
+    dearest = least_equal / max(1 - least_equal, 1e-9)
+
+    def parts(first: int, last: int, cost: float) -> list[tuple[int, int]]:
+        # Each open part: its first and last run, and the total score before and after it.
+        total, found = 0.0, []
+        for k in range(first, last + 1):
+            if k > first:
+                total += gaps[k][0] - cost * gaps[k][1]
+            part = (k, k, total, total + runs[k][2])
+            total = part[3]
+            while True:
+                at = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < part[2]), -1)
+                if at < 0 or found[at][3] >= part[3]:
+                    break
+                part = (found[at][0], k, found[at][2], part[3])
+                del found[at:]
+            found.append(part)
+        return [part[:2] for part in found]
+
+    def enough(first: int, last: int) -> bool:
+        equal = sum(run[2] for run in runs[first : last + 1]) + sum(gap[0] for gap in gaps[first + 1 : last + 1])
+        (x, y, _), (end_x, end_y, n) = runs[first], runs[last]
+        return equal >= least_equal * max(end_x + n - x, end_y + n - y)
+
+    chosen = []
+    for first, last in parts(0, len(runs) - 1, min(1.0, dearest)):
+        chosen += [(first, last)] if enough(first, last) else parts(first, last, dearest)
+    return [(runs[i][0], runs[j][0] + runs[j][2], runs[i][1], runs[j][1] + runs[j][2]) for i, j in chosen]
+
+
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
         values, rows, places = seeds(batch.column("text"))
@@ -177,22 +238,22 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(blocks, pa.int64()), pa.array(contents, pa.binary())], ["text_id", "block", "words"])
 
 
-def _aligned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "partner_id", "begin", "end", "partner_begin", "partner_end", "n_equal"]
+def _aligned_rows(batches: Iterator[pa.RecordBatch], least_equal: float) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "partner_id", "begin", "end"]
     rows: list[tuple] = []
     for one in _runs(batches, "chain"):
         one = one.sort_by([("side", "ascending"), ("block", "ascending")])
-        side, first = one["side"].to_numpy(), {name: one[name][0].as_py() for name in names[:6]}
+        side, first = one["side"].to_numpy(), {name: one[name][0].as_py() for name in ("doc_id", "partner_id", "begin", "partner_begin")}
         texts, starts = [], []
         for s in (0, 1):
             own = one.filter(pa.array(side == s))
             texts.append(np.frombuffer(b"".join(own["words"].to_pylist()), np.uint64))
             starts.append(own["block"][0].as_py() * BLOCK_WORDS)
-        a, b = first["begin"] - starts[0], first["partner_begin"] - starts[1]
-        ahead = align(texts[0][a:], texts[1][b:])
-        back = align(texts[0][:a][::-1], texts[1][:b][::-1])
-        rows.append((first["doc_id"], first["partner_id"], first["begin"] - back[0], first["begin"] + ahead[0],
-                     first["partner_begin"] - back[1], first["partner_begin"] + ahead[1], ahead[2] + back[2]))
+        x, y = first["begin"] - starts[0], first["partner_begin"] - starts[1]
+        back = [(x - i - n, y - j - n, n) for i, j, n in reversed(align(texts[0][:x][::-1], texts[1][:y][::-1]))]
+        ahead = [(x + i, y + j, n) for i, j, n in align(texts[0][x:], texts[1][y:])]
+        for begin, end, _, _ in alike(*texts, back + ahead, least_equal):
+            rows.append((first["doc_id"], first["partner_id"], starts[0] + begin, starts[0] + end))
         if len(rows) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
             rows = []
@@ -244,10 +305,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, least_equal: float =
     contents = contents.mapInArrow(_block_rows, "text_id long, block long, words binary")
     aligned = (
         wanted.join(contents, ["text_id", "block"]).repartition("chain").sortWithinPartitions("chain")
-        .mapInArrow(_aligned_rows, "doc_id long, partner_id long, begin long, end long, partner_begin long, partner_end long, n_equal long")
+        .mapInArrow(partial(_aligned_rows, least_equal=least_equal), "doc_id long, partner_id long, begin long, end long")
     )
-    alike = aligned.where(F.col("n_equal") >= least_equal * F.greatest(F.col("end") - F.col("begin"), F.col("partner_end") - F.col("partner_begin")))
-    passages = _islands(alike, 1).groupBy("doc_id", "island").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("partner_id").alias("partner_id"))
+    passages = _islands(aligned, 1).groupBy("doc_id", "island").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("partner_id").alias("partner_id"))
     return passages.where(F.col("end") - F.col("begin") >= min_words).select("doc_id", "begin", "end", "partner_id")
 
 

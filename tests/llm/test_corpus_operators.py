@@ -110,11 +110,41 @@ def test_a_passage_with_small_edits_is_found(spark):
 
 def test_a_long_run_of_repeated_words_is_one_passage(spark):
     """Made-up texts of one word, or of a phrase, over and over; an earlier text has a short run of the same."""
+    rows = []
     for i, phrase in enumerate((["same"], words(20, 7), words(21, 20), words(22, 33))):
         run = (phrase * 3000)[:3000]
-        rows = [(1, " ".join(words(30, 30) + run[:40])), (2, " ".join(words(31, 90) + run + words(32, 40))), (3, " ".join(words(33, 70) + run + words(34, 50)))]
-        found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 3").collect()
-        assert [(r.begin, r.end) for r in found] == [(70, 3070)], i
+        texts = (words(30 + i, 30) + run[:40], words(40 + i, 90) + run + words(50 + i, 40), words(60 + i, 70) + run + words(70 + i, 50))
+        rows += [(10 * i + k, " ".join(text)) for k, text in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 10 = 2").collect()
+    assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(10 * i + 2, 70, 3070) for i in range(4)]
+
+
+def test_a_passage_ends_where_other_text_begins(spark):
+    """Made-up texts: after a passage, or before it, both have a common phrase amid other words."""
+    text, phrase = words(40, 50), words(41, 3)
+    rows = [(1, " ".join(words(42, 9) + phrase + words(43, 20) + text + words(44, 20) + phrase + words(45, 9)))]
+    rows += [(2, " ".join(words(46, 60) + text + words(47, 20) + phrase + words(48, 9))), (3, " ".join(words(49, 37) + phrase + words(50, 20) + text + words(51, 60)))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(2, 60, 110), (3, 60, 110)]
+
+
+def test_both_passages_around_inserted_text_are_found(spark):
+    one, two = words(52, 60), words(53, 60)
+    rows = [(1, " ".join(one + two)), (2, " ".join(one + words(54, 100) + two))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.begin, r.end) for r in found) == [(0, 60), (160, 220)]
+
+
+def test_parts_of_an_alignment_have_enough_equal_words():
+    a = np.arange(300, dtype=np.uint64)
+    b = a.copy()
+    b[60:240] += np.uint64(1000) * (np.arange(180) % 6 < 3).astype(np.uint64)
+    runs = passage_dedup.align(a, b)
+    assert sum(n for _, _, n in runs) == 210
+    found = passage_dedup.alike(a, b, runs, 0.75)
+    assert found[0] == (0, 60, 0, 60) and found[-1][1] == 300 and found[-1][0] <= 240
+    assert all(4 * (a[x:end] == b[x:end]).sum() >= 3 * (end - x) for x, end, _, _ in found)
+    assert passage_dedup.common_words(np.array([1, 2, 3, 4, 5]), np.array([2, 9, 4, 3, 5])) == 3
 
 
 def test_chains_keep_the_order_of_both_texts():
