@@ -119,6 +119,17 @@ def test_a_long_run_of_repeated_words_is_one_passage(spark):
     assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(10 * i + 2, 70, 3070) for i in range(4)]
 
 
+def test_every_passage_with_seven_equal_words_between_edits_is_found(spark):
+    """Made-up pairs of texts; in the second, every 8th word of the passage is another one."""
+    rows = []
+    for i in range(0, 80, 2):
+        text = words(200 + i, 63)
+        edited = [f"edit{i}x{k}" if k % 8 == 7 else word for k, word in enumerate(text)]
+        rows += [(i, " ".join(words(300 + i, 40) + text)), (i + 1, " ".join(words(400 + i, 30) + edited + words(500 + i, 30)))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(i + 1, 30, 93) for i in range(0, 80, 2)]
+
+
 def test_a_passage_ends_where_other_text_begins(spark):
     """Made-up texts: after a passage, or before it, both have a common phrase amid other words."""
     text, phrase = words(40, 50), words(41, 3)
