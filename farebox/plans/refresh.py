@@ -7,13 +7,11 @@ then takes the unbroken run of months after the target's position.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.plans.loads import incremental_load_log
-from farebox.sinks.target import TripTarget
+from farebox.sinks.target import TripTarget, utc_now
 from farebox.sources.fetch import incremental_ingest
 from farebox.sources.landing import list_landing
 from farebox.sources.trip_rows import CombinedRows, LandingFolderRows
@@ -40,7 +38,7 @@ def monthly_refresh(
     spark = target.spark
     new = incremental_ingest(landed_files, source_catalog, landing_dir, start_year, timeout, source_base, mirror_base)
     new_names = [r["file_name"] for r in new.select("file_name").collect()]
-    now = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    now = F.lit(utc_now().replace(microsecond=0)).cast("timestamp_ntz")
     listing = landed_files.select("file_name", "size_bytes", "landed_at")
     if new_names:
         fresh = list_landing(spark, landing_dir).select("file_name", F.col("length").alias("size_bytes"), now.alias("landed_at"))

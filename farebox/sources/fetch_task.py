@@ -41,8 +41,9 @@ def landing_fs(landing_dir: str):
 def fetch_one(url: str, landing_dir: str, file_name: str, timeout: float, size: int | None = None) -> int:
     """Copy one URL to ``landing_dir/file_name`` unchanged; returns the bytes written.
 
-    A copy whose length differs from the one the server announces, or from ``size``, is an
-    error and leaves nothing behind.
+    A copy whose length differs from the one the server announces is an error and leaves
+    nothing behind. Only if the server announces none, ``size`` is expected: an earlier check
+    may have found a file that has since been corrected.
     """
     filesystem, base = landing_fs(landing_dir)
     base = base.rstrip("/")
@@ -56,9 +57,9 @@ def fetch_one(url: str, landing_dir: str, file_name: str, timeout: float, size:
                 while block := resp.read(CHUNK):
                     out.write(block)
                     written += len(block)
-        for expected in (announced and int(announced), size):
-            if expected is not None and written != expected:
-                raise OSError(f"got {written} of {expected} bytes")
+        expected = int(announced) if announced else size
+        if expected is not None and written != expected:
+            raise OSError(f"got {written} of {expected} bytes")
         filesystem.move(tmp, f"{base}/{file_name}")
     except BaseException:
         if filesystem.get_file_info(tmp).is_file:

@@ -1,14 +1,15 @@
 """Alerts on landings that arrive before their previous month's file.
 
 The landing listing is read as a stream of small files, one or more landing
-events each, in ``landed_at`` order.  Each micro-batch is checked against the
-landings seen in earlier batches: a monthly file for period P alerts when no
-file of the month before P landed earlier than it, unless no earlier period
-has landed at all (the first period of the landing area).
+events each, in ``landed_at`` order.  A monthly file for period P alerts when no
+file of the month before P landed earlier than it.  Only the earliest period
+that ever landed needs no predecessor: once a still earlier one lands, the file
+that had been exempt until then alerts too.
 
 What has been seen is kept as one small Parquet folder per batch id under the
 output folder (one row per monthly file, so it grows with months, not trips).
-A replayed batch overwrites its own folders, so a restart re-emits no alert.
+Each batch emits the alerts that earlier batches have not; a replayed batch
+overwrites its own folders, so a restart re-emits none.
 """
 
 from __future__ import annotations
@@ -23,17 +24,13 @@ SEEN_SCHEMA = "period date, file_name string, landed_at timestamp_ntz, batch lon
 ALERT_SCHEMA = "period date, file_name string, landed_at timestamp_ntz, missing_period date"
 
 
-def gap_alerts(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Alerts for the monthly landings in ``batch`` given all landings ``seen`` before and in it."""
-    prev = seen.select(F.col("period").alias("_p"), F.col("landed_at").alias("_at"))
-    cand = batch.withColumn("missing_period", F.add_months("period", -1))
-    has_prev = cand.join(
-        prev, (prev["_p"] == cand["missing_period"]) & (prev["_at"] < cand["landed_at"]), "left_semi"
-    )
-    has_earlier = cand.join(prev, (prev["_p"] < cand["period"]) & (prev["_at"] < cand["landed_at"]), "left_semi")
-    return has_earlier.join(has_prev, ["period", "file_name", "landed_at", "missing_period"], "left_anti").select(
-        "period", "file_name", "landed_at", "missing_period"
-    )
+def gap_alerts(seen: DataFrame) -> DataFrame:
+    """Alerts for all monthly landings seen so far."""
+    earliest = seen.agg(F.min("period").alias("period")).first()["period"]
+    before = seen.select(F.col("period").alias("missing_period"), F.col("landed_at").alias("_before"))
+    late = seen.where(F.col("period") > F.lit(earliest)).withColumn("missing_period", F.add_months("period", -1))
+    in_order = (late["missing_period"] == before["missing_period"]) & (F.col("_before") < F.col("landed_at"))
+    return late.join(before, in_order, "left_anti").select("period", "file_name", "landed_at", "missing_period")
 
 
 def stream_landing_gap_alerts(
@@ -53,7 +50,11 @@ def stream_landing_gap_alerts(
         seen_dir = f"{out_dir}/seen"
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}")
         seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir).where(F.col("batch") <= batch_id)
-        gap_alerts(batch, seen).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+        alerts = gap_alerts(seen)
+        if batch_id:
+            known = spark.read.schema(ALERT_SCHEMA + ", batch long").parquet(f"{out_dir}/alerts").where(F.col("batch") < batch_id)
+            alerts = alerts.join(known, ["period", "file_name", "landed_at"], "left_anti")
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
 
     q = (
         monthly.writeStream.foreachBatch(handle)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.periods import period_of
+from farebox.functions.periods import period_from_file_name, period_of
 from farebox.operators.conform import REJECT_REASON
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.trips import enrich_trips, filter_to_file_month
@@ -38,14 +38,16 @@ def for_each_batch_of_files(
 ) -> None:
     """Call ``handle(rows, batch_id)`` with the conformed rows of newly arrived files.
 
-    Only names ending in ``.parquet`` are read. Only the batch's file names reach the driver.
+    Only monthly files are read, whatever else lies in the folder. Only the batch's file names
+    reach the driver.
     """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r["path"] for r in batch.collect())
+        monthly = batch.where(period_from_file_name(F.element_at(F.split("path", "/"), -1)).isNotNull())
+        paths = sorted(r["path"] for r in monthly.collect())
         if paths:
             handle(read_trip_files(spark, paths), batch_id)
 

@@ -1,11 +1,13 @@
 """Ingest scenarios against a small catalog and a local file mirror built here."""
 
 import datetime as dt
+import io
 import os
 
 import pytest
 
 from farebox.session import run_dir
+from farebox.sources import fetch_task
 from farebox.sources.fetch import SourceError, fetch_and_land, incremental_ingest
 
 BASE = "https://source.example.test/monthly/"  # made-up source host for the test
@@ -122,3 +124,36 @@ def test_refresh_lists_after_ingest(spark):
     assert log == {"2022-01": 2}
     again = monthly_refresh(target, listing, catalog, landing, rows, source_base=BASE, mirror_base=mirror).collect()
     assert again == []
+
+
+def test_a_file_corrected_since_the_last_check_lands(spark):
+    catalog, listing, landing, mirror = setup(spark, {"2022-01": 200, "2022-02": 200}, [])
+    corrected = f"{mirror[len('file://'):]}{name('2022-01')}"
+    with open(corrected, "wb") as file:  # made-up correction: longer than the catalog says
+        file.write(b"x" * 5_000)
+    incremental_ingest(listing, catalog, landing, start_year=2022, source_base=BASE, mirror_base=mirror)
+    assert os.path.getsize(os.path.join(landing, name("2022-01"))) == 5_000
+
+
+class CutOff(io.BytesIO):
+    """Made-up answer that breaks off before the announced length."""
+
+    headers = {"Content-Length": "10"}
+
+
+class Unannounced(io.BytesIO):
+    """Made-up answer without a length."""
+
+    headers = {}
+
+
+@pytest.mark.parametrize("answer,size,lands", [(CutOff, None, False), (CutOff, 7, False), (Unannounced, 7, True), (Unannounced, 8, False), (Unannounced, None, True)])
+def test_a_cut_off_answer_never_lands(tmp_path, monkeypatch, answer, size, lands):
+    monkeypatch.setattr(fetch_task.urllib.request, "urlopen", lambda url, timeout: answer(b"7 bytes"))
+    fetch = lambda: fetch_task.fetch_one("https://source.example.test/x", str(tmp_path), "x.parquet", 1.0, size)
+    if lands:
+        assert fetch() == 7
+    else:
+        with pytest.raises(OSError, match="got 7 of"):
+            fetch()
+    assert os.listdir(tmp_path) == (["x.parquet"] if lands else [])

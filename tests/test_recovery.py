@@ -31,8 +31,7 @@ def test_a_failed_month_is_not_skipped(spark):
     catalog, listing, landing, mirror = setup(spark, {"2022-01": 200, "2022-02": 200, "2022-03": 200, "2022-04": 200}, [name("2022-01")])
     missing = f"{mirror[len('file://'):]}{name('2022-03')}"
     content = open(missing, "rb").read()
-    with open(missing, "wb") as file:  # made-up fault: the download breaks off
-        file.write(content[:-1])
+    os.rename(missing, missing + ".gone")  # made-up fault: the source cannot read its file
     with pytest.raises(SourceError, match="2022-03"):
         incremental_ingest(listing, catalog, landing, source_base=BASE, mirror_base=mirror)
     assert os.listdir(landing) == [name("2022-02")]

@@ -98,3 +98,32 @@ def test_gap_alerts_restart(spark):
     add(3)
     again = landings.stream_landing_gap_alerts(spark, events, root + "/o", root + "/ck").collect()
     assert len(again) == 1
+
+
+def test_stray_files_do_not_stop_a_stream(spark):
+    root = _local(run_dir(spark, "stream-test"))
+    write_month(root + "/landing", "2022-01", WAVE1["2022-01"])
+    # Made-up strays: a file of another trip kind, an upper-case name and one that is no Parquet file.
+    pq.write_table(pa.table({"lpep_pickup_datetime": [1]}), root + "/landing/green_tripdata_2022-01.parquet")
+    pq.write_table(pa.table({"x": [1]}), root + "/landing/YELLOW_TRIPDATA_2022-02.parquet")
+    with open(root + "/landing/yellow_tripdata_2022-1.parquet", "w") as file:
+        file.write("not a trip file")
+    run = lambda: trips.stream_load(spark, root + "/landing", root + "/t", root + "/q", root + "/ck").count()
+    assert run() == 2
+    write_month(root + "/landing", "2022-03", WAVE2["2022-03"])
+    assert run() == 3
+
+
+def test_the_first_landing_alerts_once_an_earlier_month_lands(spark):
+    root = _local(run_dir(spark, "stream-test"))
+    events = root + "/events"
+    os.makedirs(events)
+    found = []
+    # Made-up landings: February, then January, then December, each before its predecessor.
+    for i, month in enumerate(["2022-02", "2022-01", "2021-12", "2022-03"]):
+        at = dt.datetime(2022, 5, 1 + i)
+        event = pa.table({"file_name": [f"yellow_tripdata_{month}.parquet"], "size_bytes": [1], "landed_at": pa.array([at], pa.timestamp("us"))})
+        pq.write_table(event, f"{events}/event-{i}.parquet")
+        alerts = landings.stream_landing_gap_alerts(spark, events, root + "/o", root + "/ck").collect()
+        found.append(sorted(f"{r['period']:%Y-%m}" for r in alerts))
+    assert found == [[], ["2022-02"], ["2022-01", "2022-02"], ["2022-01", "2022-02"]]
