@@ -238,10 +238,3 @@ def pending_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unbroken run of landed months the next load would take."""
     t = TripTables(spark, tables_dir)
     return pending_periods_of(t.warehouse_trips, t.landed_files)
-
-
-def load_log_from_target(target: DataFrame) -> DataFrame:
-    """Months present in the target and their row counts (period, rows_loaded)."""
-    return target.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-        F.make_date("year", "month", F.lit(1)).alias("period"), "rows_loaded"
-    )
