@@ -146,6 +146,52 @@ def test_both_passages_around_inserted_text_are_found(spark):
     assert sorted((r.begin, r.end) for r in found) == [(0, 60), (160, 220)]
 
 
+@pytest.mark.parametrize("changed", [0.05, 0.1, 0.2])
+@pytest.mark.parametrize("known", [False, True])
+def test_recall_of_passages_with_random_edits(spark, changed, known):
+    """Made-up passages of 60 words with a share of them changed; an earlier text may have a third of the passage."""
+    rows, found = [], 0
+    for i in range(0, 600, 3):
+        r, text = random.Random(i), words(1000 + i, 60)
+        edited = list(text)
+        for k in r.sample(range(60), round(changed * 60)):
+            edited[k] = f"edit{i}x{k}"
+        begin = r.randrange(40)
+        rows += [(i, " ".join(words(2000 + i, 50) + edited[begin : begin + 20] + words(3000 + i, 50)))] if known else []
+        rows += [(i + 1, " ".join(words(4000 + i, 50) + text)), (i + 2, " ".join(words(5000 + i, 50) + edited + words(6000 + i, 50)))]
+    for row in passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert row.doc_id % 3 == 2
+        found += min(row.end, 110) - max(row.begin, 50) >= 45
+    assert found >= 180
+
+
+def test_phrases_of_several_texts_make_no_passage(spark):
+    """Made-up phrases of 20 words, each from another text, stand side by side."""
+    phrases = [words(600 + i, 20) for i in range(3)]
+    rows = [(i, " ".join(words(610 + i, 40) + phrase + words(620 + i, 40))) for i, phrase in enumerate(phrases)]
+    rows.append((9, " ".join(words(630, 30) + sum(phrases, []) + words(631, 30))))
+    assert passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+
+
+def test_a_passage_of_known_lines_is_found(spark):
+    """Made-up lines of 40 words; earlier texts have each of them, but only one has them in this order."""
+    rows, lines = [], [words(650 + i, 40) for i in range(6)]
+    for i, line in enumerate(lines):
+        rows += [(10 * i, " ".join(words(660 + i, 30) + line + words(670 + i, 30)))]
+    rows += [(200, " ".join(words(680, 30) + sum(lines, []) + words(681, 30))), (201, " ".join(words(682, 70) + sum(lines, []) + words(683, 30)))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.begin, r.end) for r in found] == [(201, 70, 310)]
+
+
+def test_a_passage_in_most_texts_is_found_in_all(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "FREQUENT", 20)
+    text = words(640, 55)
+    rows = [(i, " ".join(words(700 + i, 30) + text + words(1200 + i, 20))) for i in range(300)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(i, 30, 85) for i in range(1, 300)]
+    assert all(r.partner_id < r.doc_id for r in found)
+
+
 def test_parts_of_an_alignment_have_enough_equal_words():
     a = np.arange(300, dtype=np.uint64)
     b = a.copy()
@@ -160,7 +206,7 @@ def test_parts_of_an_alignment_have_enough_equal_words():
 
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 15, 20]), np.array([100, 105, 3, 115, 120])
-    assert (0, 4, 4) in passage_dedup.chain(x, y)
+    assert [0, 1, 3, 4] in passage_dedup.chain(x, y)
 
 
 def test_token_files_round_trip(docs, odd_rows, tmp_path):
