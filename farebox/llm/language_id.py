@@ -11,6 +11,7 @@ prediction should be rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-#: Labelled documents that the model is trained on, at most.
+#: Labelled documents that the model is trained on, at most, shared out evenly among the languages.
 LABELLED_ROWS = 6_000
+#: Languages that are learned, those with the most labelled documents.
+MOST_LANGUAGES = 300
 SEGMENT_BYTES = 1 << 18
 UNKNOWN = "und"
 
@@ -61,8 +64,8 @@ class LanguageModel:
         return total / max(n, 1) + self.bias
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
-        """Language and probability; `und` and 0 for a text without a letter."""
-        if not has_letter(text):
+        """Language and probability; `und` and 0 for a text without a letter, or if no language was learned."""
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         p = _softmax(self.logits(text) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())
@@ -90,17 +93,17 @@ def _spans(text: bytes, random: np.random.Generator) -> list[bytes]:
     return out
 
 
-def train(rows: list[tuple[bytes, str]], epochs: int = 4, rate: float = 2.0, seed: int = 0) -> LanguageModel:
-    """Train on (text, language) pairs; every fifth one calibrates instead."""
+def train(rows: list[tuple[list[bytes], str]], epochs: int = 4, rate: float = 2.0, seed: int = 0) -> LanguageModel:
+    """Train on pairs of a text's spans and its language; every fifth one calibrates instead."""
     random = np.random.default_rng(seed)
     languages = sorted({language for _, language in rows})
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     examples = [
         (*np.unique(subwords(span), return_counts=True), languages.index(language))
-        for i, (text, language) in enumerate(rows)
+        for i, (spans, language) in enumerate(rows)
         if i % 5 or len(rows) < 10
-        for span in _spans(text, random)
+        for span in spans
         if has_letter(span)
     ]
     embedding = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -121,7 +124,7 @@ def train(rows: list[tuple[bytes, str]], epochs: int = 4, rate: float = 2.0, see
         weights -= np.float32(now * 0.1) * np.outer(average, error)
         bias -= np.float32(now * 0.01) * error
     model = LanguageModel(languages, embedding @ weights, bias.astype(np.float64))
-    held = [(span, language) for text, language in rows[::5] for span in _spans(text, random) if has_letter(span)]
+    held = [(span, language) for spans, language in rows[::5] for span in spans if has_letter(span)]
     return _calibrated(model, held) if held else model
 
 
@@ -145,15 +148,35 @@ def _calibrated(model: LanguageModel, rows: list[tuple[bytes, str]], precision:
 
 
 def fit_languages(labelled: DataFrame, most_rows: int = LABELLED_ROWS) -> LanguageModel:
-    """Train on `text` and `lang` of at most `most_rows` rows, chosen by a hash of `doc_id`; rows with a null are left out."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).withColumnRenamed("doc_id", "_id").distinct()
-    # Holds most_rows ids at most. Of a longer text, a span from its middle is enough to learn from.
-    text = F.col("text").cast("string")
-    span = F.substring(text, F.greatest(F.lit(1), (F.char_length(text) / 2).cast("int") - 2000), F.lit(4000))
-    found = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", span.alias("text"), "lang").collect()
-    found.sort(key=lambda row: (row["doc_id"], row["lang"], row["text"]))
-    return train([(row["text"].encode(), row["lang"]) for row in found])
+    """Train on `text` and `lang` of at most `most_rows` rows; rows with a null are left out.
+
+    Every language gets the same number of rows, or all it has, chosen by a hash of `doc_id`, so
+    that a rare one is learned from a large table too. Spans are drawn from the whole text.
+    """
+    rows = labelled.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
+    if not counts:
+        return train([])
+    each = max(most_rows // len(counts), 1)
+    # A little more than needed is drawn by the hash, as its shares are never exact.
+    bound = {row["lang"]: min((each + 4 * each**0.5) / row["n"], 1.0) for row in counts}
+    share = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(1 << 32)) / float(1 << 32)
+    limit = F.create_map(*[F.lit(x) for pair in bound.items() for x in pair])[F.col("lang")]
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            drawn = [_spans(text, np.random.default_rng(zlib.crc32(text))) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("share"), batch.column("lang"), pa.array(drawn, pa.list_(pa.binary()))], ["share", "lang", "spans"])
+
+    chosen = rows.withColumn("share", share).where(F.col("share") <= limit).select("share", "lang", "text")
+    found = chosen.mapInArrow(spans, "share double, lang string, spans array<binary>").collect()
+    left, examples = dict.fromkeys(bound, each), []
+    for row in sorted(found, key=lambda row: (row["share"], row["lang"], row["spans"])):
+        if left[row["lang"]]:
+            left[row["lang"]] -= 1
+            examples.append(([bytes(span) for span in row["spans"]], row["lang"]))
+    return train(examples)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

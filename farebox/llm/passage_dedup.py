@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.jaccard_join import _runs, _texts
 from farebox.llm.words import mix, shingle_hashes, text_blocks, text_buffers, word_hashes, word_places
+from farebox.operators.joins import free_name
 from farebox.session import ensure_checkpoint_dir
 
 K = 5
@@ -534,11 +535,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, least_equal: float =
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut passages (`doc_id`, `begin`, `end`) out of `text`; a text that they fill leaves with its row.
 
-    Columns stay as they are, but for `n_chars`, if there is one, which is counted anew.
+    Columns stay as they are, but for `n_chars`, if there is one, which is counted anew. Texts
+    that share an id stay whole, as it doesn't say whose passages are meant.
     """
-    spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
-    marked = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    untouched, touched = marked.where("_spans is null").drop("_spans"), marked.where("_spans is not null")
+    column = free_name(docs, "spans")
+    unique = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1").select("doc_id")
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias(column)).join(unique, "doc_id", "left_semi")
+    marked = docs.join(spans, "doc_id", "left").select(*docs.columns, column)
+    untouched, touched = marked.where(F.col(column).isNull()).drop(column), marked.where(F.col(column).isNotNull())
     at = touched.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -546,7 +550,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             data, begins = text_buffers(batch.column("text"))
             starts, word_begins = word_places(batch.column("text"))
             texts = []
-            for row, spans in enumerate(batch.column("_spans").to_pylist()):
+            for row, spans in enumerate(batch.column(column).to_pylist()):
                 own = starts[word_begins[row] : word_begins[row + 1]].tolist() + [int(begins[row + 1])]
                 at, kept = int(begins[row]), []
                 for span in spans:
@@ -554,9 +558,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                     at = max(at, own[min(span["end"], len(own) - 1)])
                 kept.append(data[at : begins[row + 1]].tobytes())
                 texts.append(b"".join(kept).decode())
-            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "_spans"]
+            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != column]
             columns[at_text] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, [name for name in batch.schema.names if name != "_spans"])
+            yield pa.RecordBatch.from_arrays(columns, [name for name in batch.schema.names if name != column])
 
     at_text = at
     left = touched.mapInArrow(cut, docs.schema).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))

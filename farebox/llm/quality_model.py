@@ -70,6 +70,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(hidden @ v + c, -30, 30)))
 
 
+def undecided() -> QualityModel:
+    """A model that scores every text 1."""
+    return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), [np.zeros((N_FEATURES, 1)), np.zeros(1), np.zeros(1), np.full(1, 40.0)])
+
+
 def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 4000, seed: int = 0) -> QualityModel:
     """Minimise the non-negative unbiased risk with Adam."""
     random = np.random.default_rng(seed)
@@ -122,13 +127,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS
 
     At most `most_rows` labelled and as many other documents are used, chosen by a hash of
     their id. The class prior is the share of good among the labelled. Labels that are null,
-    or neither 0 nor 1, are left out.
+    or neither 0 nor 1, are left out. If no document of the table is known to be good, the model
+    gives every text the score 1, so that none is rejected.
     """
+    docs = docs.select("doc_id", "text")
     order = F.xxhash64("doc_id")
     labelled = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     prior = labelled.agg(F.avg("label")).first()[0]
     if not prior:
-        raise ValueError("no document is labelled as good")
+        return undecided()
     good = labelled.where("label = 1").orderBy(order, "doc_id").limit(most_rows)
     any_quality = docs.select("doc_id", F.lit(0).alias("label")).orderBy(order, "doc_id").limit(most_rows)
     # Holds twice most_rows ids at most.
@@ -138,7 +145,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS
     rows.sort(key=lambda row: (row["doc_id"], row["features"]))
     good, unlabelled = (np.array([row["features"] for row in rows if row["label"] == label]) for label in (1, 0))
     if not len(good):
-        raise ValueError("no document that is labelled as good is in the table")
+        return undecided()
     return train(good, unlabelled, min(float(prior), 0.99))
 
 
@@ -156,3 +163,13 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(score, "doc_id long, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text scores `threshold` or more; texts are read once and not shuffled."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -19,13 +19,14 @@ WINDOW = 5
 #: Labelled documents that rules are learned from, at most.
 LABELLED_ROWS = 20_000
 #: Statistics that rules may test: shares, so that they mean the same for texts of any length.
+#: A text without words has none, and no rule that tests them covers it.
 FEATURES = {
-    "symbols_per_word": lambda: F.col("n_symbols") / F.col("n_words"),
-    "chars_per_word": lambda: F.col("word_chars") / F.col("n_words"),
-    "repeated_share": lambda: F.col("n_repeat_words") / F.col("n_words"),
-    "dup_lines_per_word": lambda: F.col("n_dup_lines") / F.col("n_words"),
-    "upper_share": lambda: F.col("n_upper") / F.col("word_chars"),
-    "marks_per_word": lambda: F.col("n_marks") / F.col("n_words"),
+    "symbols_per_word": lambda: F.try_divide("n_symbols", "n_words"),
+    "chars_per_word": lambda: F.try_divide("word_chars", "n_words"),
+    "repeated_share": lambda: F.try_divide("n_repeat_words", "n_words"),
+    "dup_lines_per_word": lambda: F.try_divide("n_dup_lines", "n_words"),
+    "upper_share": lambda: F.try_divide("n_upper", "word_chars"),
+    "marks_per_word": lambda: F.try_divide("n_marks", "n_words"),
 }
 
 

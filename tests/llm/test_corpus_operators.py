@@ -351,7 +351,7 @@ def test_models_generalise(spark, sf_dir):
 
 
 def test_models_give_odd_texts_a_defined_result(docs, odd_rows):
-    model = language_id.train([(b"the cat and the dog", "en"), ("der Hund und die Katze".encode(), "de")] * 5)
+    model = language_id.train([([b"the cat and the dog"], "en"), (["der Hund und die Katze".encode()], "de")] * 5)
     found = {r.doc_id: r for r in language_id.identify(docs, model).collect()}
     assert [found[i].lang_pred for i in (0, 1, 2, 10)] == ["und"] * 4 and found[6].lang_pred in ("de", "en")
     good, mixed = np.random.default_rng(0).random((2, 50, quality_model.N_FEATURES))
@@ -365,3 +365,47 @@ def test_tables_without_rows(docs):
     assert passage_dedup.repeated_passages(empty).count() == 0
     assert piece_viterbi.encode_documents(empty, pieces).count() == word_piece_counts.count_tokens(empty, pieces).count() == 0
     assert source_mix.mix_documents(empty).count() == quality_rules.apply_rules(empty, []).count() == 0
+
+
+def test_models_of_an_empty_table(spark, docs):
+    """Without labels no language is known, and no text is rejected; columns of other names don't matter."""
+    empty = spark.createDataFrame([], DOCS)
+    no_labels = spark.createDataFrame([], "doc_id long, quality int, label int, _id long")
+    model = language_id.fit_languages(empty)
+    assert {(r.lang_pred, r.score, r.accepted) for r in language_id.identify(docs, model).collect()} == {("und", 0.0, False)}
+    for table in (empty, docs.withColumns({"_id": docs.doc_id, "label": docs.doc_id, "features": docs.doc_id})):
+        model = quality_model.fit_quality(table, no_labels)
+        assert {r.predicted for r in quality_model.score_quality(docs, model).collect()} == {1}
+        assert quality_model.keep_good(table, model).count() == table.count()
+
+
+def test_a_rare_language_is_learned_from_whole_texts(spark):
+    """Made-up texts in two alphabets; the rare language stands only at their ends, after many digits."""
+    common = [(i, "latin words in a row " * 30, "common", i) for i in range(3000)]
+    rare = [(5000 + i, "0 " * 9_000 + "\u03b1\u03b2\u03b3 \u03b4\u03b5\u03b6 \u03b7\u03b8\u03b9 " * 300, "rare", i) for i in range(30)]
+    labelled = spark.createDataFrame(common + rare, "doc_id long, text string, lang string, _id long")
+    model = language_id.fit_languages(labelled, most_rows=200)
+    assert model.languages == ["common", "rare"]
+    assert model.predict("\u03b1\u03b2\u03b3 \u03b7\u03b8\u03b9".encode())[0] == "rare"
+    assert model.predict(b"words in a row")[0] == "common"
+
+
+def test_rules_pass_over_texts_without_words(spark):
+    tests = (quality_rules.Test("symbols_per_word", True, 0.2), quality_rules.Test("symbols_per_word", True, 0.5))
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "# " * 20), (3, "# " * 20)], "doc_id long, text string")
+    found = quality_rules.apply_rules(rows, [quality_rules.Rule(tests, False)]).collect()
+    assert [(r.doc_id, r.n_words, r.kept) for r in sorted(found)] == [(1, 0, False), (2, 0, False), (3, 20, False), (3, 20, False)]
+
+
+def test_texts_that_share_an_id_stay_whole(spark):
+    text = " ".join(words(800, 70))
+    rows = [(1, text, 0), (2, text + " " + " ".join(words(801, 20)), 0), (3, text, 0), (3, " ".join(words(802, 90)), 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    left = passage_dedup.remove_passages(docs, passage_dedup.repeated_passages(docs)).collect()
+    assert sorted((r.doc_id, len(r.text.split())) for r in left) == [(1, 70), (2, 20), (3, 70), (3, 90)]
+
+
+def test_empty_and_repeated_rows_of_searches_and_files(spark, tmp_path):
+    empty = spark.createDataFrame([], DOCS)
+    token_files.write_token_files(empty, f"file://{tmp_path}/none", queries.tokenizer_file("word_bpe_49k.json").decode(), end_id=1)
+    assert token_files.document_digests(token_files.read_token_files(spark, f"file://{tmp_path}/none")).count() == 0
