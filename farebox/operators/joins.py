@@ -1,4 +1,4 @@
-"""Join helpers that keep a broadcast behind a size check."""
+"""Join helpers: a broadcast behind a size check, and names that clash with no column."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
