@@ -47,6 +47,8 @@ REACH = 24
 _SYNC_WORDS = 3
 #: Words by which a passage may go on beyond its outermost seeds.
 MARGIN = 20
+#: Bytes of text whose seeds are chosen at once.
+SEEDED_BYTES = 3 << 20
 #: Places of a seed in one block of texts from which on it is frequent there.
 FREQUENT = 256
 
@@ -290,7 +292,7 @@ def _match_groups(docs: np.ndarray, places: np.ndarray, partners: np.ndarray, pa
 
 def _seed_rows(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """Seeds packed by groups, and matches with a frequent seed's first text."""
-    for batch in text_blocks(batches):
+    for batch in text_blocks(batches, most_bytes=SEEDED_BYTES):
         values, rows, places = seeds(batch.column("text"))
         docs, places = batch.column("doc_id").to_numpy()[rows], places.astype(np.int32)
         begins = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)

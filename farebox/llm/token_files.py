@@ -23,11 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.words import kept_by_worker, text_blocks
+from farebox.llm.words import kept_by_worker, text_blocks, text_buffers, word_hashes, word_places
 
 SHARD_TOKENS = 1 << 22
 #: Words, and parts of words, whose ids a task remembers at a time.
-REMEMBERED = 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 3_000_000, 200_000
 _RANK_BLOCK = 512
 
 SHARD_SCHEMA = (
@@ -35,6 +35,11 @@ SHARD_SCHEMA = (
 )
 
 
+def _narrowest(bits: int) -> type:
+    """The smallest type for ids of so many bits; less memory to move makes planes cheaper."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of token ids as bit planes with rank and select."""
 
@@ -44,11 +49,11 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        current = ids.astype(np.uint32)
-        bits = max(int(current.max(initial=0)).bit_length(), 1)
+        bits = max(int(ids.max(initial=0)).bit_length(), 1)
+        current = ids.astype(_narrowest(bits))
         zeros, planes = [], []
         for bit in range(bits - 1, -1, -1):
-            ones = (current >> np.uint32(bit)) & np.uint32(1) != 0
+            ones = current & current.dtype.type(1 << bit) != 0
             planes.append(np.packbits(ones, bitorder="little"))
             low, high = current[~ones], current[ones]
             zeros.append(len(low))
@@ -66,12 +71,12 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order: the partitions of the planes undone from the lowest up."""
-        current = np.zeros(self.length, np.uint32)
+        current = np.zeros(self.length, _narrowest(len(self.planes)))
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(current)
             above[~ones] = current[: self.zeros[level]]
-            above[ones] = current[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = current[self.zeros[level] :] | current.dtype.type(1 << (len(self.planes) - 1 - level))
             current = above
         return current
 
@@ -134,6 +139,7 @@ class PartEncoder:
     def __init__(self, tokenizer_json: str):
         import regex
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         config = json.loads(tokenizer_json)
@@ -142,39 +148,64 @@ class PartEncoder:
         self.added = [token["content"].encode() for token in config["added_tokens"]]
         self.ends_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_part[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.words: dict[bytes, bytes] = {}
+        # Parts are cut and normalized already, so the model alone encodes them.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.parts: dict[str, bytes] = {}
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        #: Hashes of all known words in order, where each word's ids begin in `ids`, and their number.
+        self.hashes, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [(text or b"").split() for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        if new:
-            self._learn_words(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn_words(self, new: list[bytes]) -> None:
-        if len(self.parts) > REMEMBERED:
+        hashes, begins = word_hashes(texts, lower=False)
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self._forget_words()
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != distinct)
+        if len(new):
+            data, starts = text_buffers(texts)[0].tobytes(), word_places(texts)[0]
+            ends = np.append(starts[1:], len(data))
+            spelled = [data[a:b].split(None, 1)[0] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            learned = self._learn_words(spelled)
+            lengths = np.fromiter(map(len, learned), np.int64, len(learned)) // 4
+            self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, at[new], lengths)
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.ids = np.append(self.ids, np.frombuffer(b"".join(learned), "<u4"))
+            at = np.searchsorted(self.hashes, distinct)
+        # Every word's ids in the order of the texts.
+        counts = self.lengths[at][word]
+        ends = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.repeat(self.starts[at][word] - ends[:-1], counts) + np.arange(ends[-1])]
+        cuts = ends[begins].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _learn_words(self, new: list[bytes]) -> list[bytes]:
+        """Ids of each word."""
+        if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
         joined = b" ".join(new)
         # The tokenizer lowers letter by letter, so a capital sigma has no final form.
-        text = unicodedata.normalize("NFC", joined.decode()).replace("\u03a3", "\u03c3").lower()
-        cut = [self.parts_of(word) for word in text.split(" ")]
-        self._learn_parts(list(set().union(*cut).difference(self.parts)))
-        for word, parts in zip(new, cut):
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+        lowered = unicodedata.normalize("NFC", joined.decode()).replace("\u03a3", "\u03c3").lower().split(" ")
+        # A word of letters alone is one part.
+        cut = {i: self.parts_of(word) for i, word in enumerate(lowered) if not word.isalpha()}
+        self._learn_parts(list(set(lowered).difference(map(lowered.__getitem__, cut)).union(*cut.values()).difference(self.parts)))
+        ids = [self.parts[word] if i not in cut else b"".join(map(self.parts.__getitem__, cut[i])) for i, word in enumerate(lowered)]
         found = [token for token in self.added if token in joined]
-        for word in new if found else []:
+        for i, word in enumerate(new) if found else ():
             if any(token in word for token in found):
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                self.words[word] = np.array(ids, "<u4").tobytes()
+                ids[i] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
     def _learn_parts(self, parts: list[str]) -> None:
         for begin in range(0, len(parts), 20_000):
             some = parts[begin : begin + 20_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.model.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.concatenate([[0], np.flatnonzero(self.ends_part[ids]) + 1]) * 4
             if len(ends) != len(some) + 1:
                 raise ValueError("this tokenizer doesn't mark the end of each part")
@@ -208,7 +239,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
         for batch in text_blocks(batches):
-            texts = encoder.encode(batch.column("text").cast(pa.binary()).to_pylist())
+            texts = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 doc_ids.append(doc_id)
                 encoded.append(ids + end)

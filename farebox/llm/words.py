@@ -165,13 +165,13 @@ def distinct_per_text(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(kept or [np.zeros(0, np.uint64)]), np.cumsum(counts)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds at most BLOCK_BYTES of text, or one longer text."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds at most `most_bytes` of text, or one longer text."""
     for batch in batches:
         begins = text_buffers(batch.column(column))[1]
         row = 0
         while row < len(batch):
-            end = int(np.searchsorted(begins, begins[row] + BLOCK_BYTES, "right")) - 1
+            end = int(np.searchsorted(begins, begins[row] + most_bytes, "right")) - 1
             end = min(max(end, row + 1), len(batch))
             yield batch.slice(row, end - row)
             row = end
