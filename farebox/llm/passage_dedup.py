@@ -544,28 +544,32 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     unique = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1").select("doc_id")
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias(column)).join(unique, "doc_id", "left_semi")
     marked = docs.join(spans, "doc_id", "left").select(*docs.columns, column)
-    untouched, touched = marked.where(F.col(column).isNull()).drop(column), marked.where(F.col(column).isNotNull())
-    at = touched.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            data, begins = text_buffers(batch.column("text"))
-            starts, word_begins = word_places(batch.column("text"))
-            texts = []
-            for row, spans in enumerate(batch.column(column).to_pylist()):
-                own = starts[word_begins[row] : word_begins[row + 1]].tolist() + [int(begins[row + 1])]
-                at, kept = int(begins[row]), []
-                for span in spans:
-                    kept.append(data[at : own[span["begin"]]].tobytes())
-                    at = max(at, own[min(span["end"], len(own) - 1)])
-                kept.append(data[at : begins[row + 1]].tobytes())
-                texts.append(b"".join(kept).decode())
-            columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != column]
-            columns[at_text] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, [name for name in batch.schema.names if name != column])
-
-    at_text = at
-    left = touched.mapInArrow(cut, docs.schema).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return untouched.unionByName(left)
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            wanted = columns.pop(column)
+            touched = np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False))
+            if len(touched):
+                data, begins = text_buffers(batch.column("text"))
+                starts, word_begins = word_places(batch.column("text"))
+                texts, kept = batch.column("text").to_pylist(), np.ones(len(batch), bool)
+                for row in touched.tolist():
+                    own = starts[word_begins[row] : word_begins[row + 1]].tolist() + [int(begins[row + 1])]
+                    at, parts = int(begins[row]), []
+                    for span in wanted[row].as_py():
+                        parts.append(data[at : own[span["begin"]]].tobytes())
+                        at = max(at, own[min(span["end"], len(own) - 1)])
+                    left = b"".join([*parts, data[at : begins[row + 1]].tobytes()])
+                    texts[row], kept[row] = left.decode(), bool(left.split())
+                columns["text"] = pa.array(texts, batch.column("text").type)
+                if "n_chars" in columns:
+                    counts = columns["n_chars"].to_pylist()
+                    for row in touched.tolist():
+                        counts[row] = len(texts[row])
+                    columns["n_chars"] = pa.array(counts, columns["n_chars"].type)
+                yield pa.RecordBatch.from_pydict(columns).filter(pa.array(kept))
+            else:
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return marked.mapInArrow(cut, docs.schema)

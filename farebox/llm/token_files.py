@@ -28,6 +28,8 @@ from farebox.llm.words import kept_by_worker, text_blocks, text_buffers, word_ha
 SHARD_TOKENS = 1 << 22
 #: Words, and parts of words, whose ids a task remembers at a time.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 3_000_000, 200_000
+#: Bytes of text that are encoded at once: each word is looked up once for all of them.
+ENCODED_BYTES = 8 << 20
 _RANK_BLOCK = 512
 
 SHARD_SCHEMA = (
@@ -238,7 +240,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             names = [field.split()[0] for field in SHARD_SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, most_bytes=ENCODED_BYTES):
             texts = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 doc_ids.append(doc_id)

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 #: Most bytes of text that one numpy step of an operator handles, a single longer text apart.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
