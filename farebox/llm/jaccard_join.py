@@ -194,17 +194,36 @@ def frequent_shingles(docs: DataFrame, most: int = FREQUENT_SHINGLES) -> np.ndar
     return found["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def _profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document its set's size and name, its bitmap, and the pivots of its window."""
+def _profiles(docs: DataFrame) -> DataFrame:
+    """Per document its set's size and name, and its bitmap."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            values, begins = shingle_sets(batch.column("text"))
+            bitmaps = [bitmap(values[begin:end]) for begin, end in zip(begins[:-1].tolist(), begins[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(begins)), pa.array(identity(values, begins)), pa.array(bitmaps, pa.binary())],
+                ["doc_id", "n_shingles", "node", "bitmap"],
+            )
+
+    return _texts(docs).mapInArrow(profile, "doc_id long, n_shingles long, node long, bitmap binary")
+
+
+def _windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(pivot, node) for every pivot in the window of each document's set.
+
+    Pivots keep their upper 48 bits, as zeros beside each other take little room in a shuffle.
+    Two that become equal only add sets to compare.
+    """
     order = np.argsort(frequent)
     by_value, place = frequent[order], order
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def window_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             values, begins = shingle_sets(batch.column("text"))
             at = np.minimum(np.searchsorted(by_value, values), max(len(by_value) - 1, 0))
             common = by_value[at] == values if len(by_value) else np.zeros(len(values), bool)
-            pivots, bitmaps = [], []
+            pivots = []
             for begin, end in zip(begins[:-1].tolist(), begins[1:].tolist()):
                 own, often = values[begin:end], common[begin:end]
                 window = (end - begin) * (100 - PERCENT) // 100 + 1 if end > begin else 0
@@ -212,20 +231,16 @@ def _profiles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(rare) < window:
                     rare = np.concatenate([rare, own[often][np.argsort(place[at[begin:end][often]], kind="stable")]])
                 pivots.append(rare[:window])
-                bitmaps.append(bitmap(own))
             ends = np.cumsum([0] + [len(p) for p in pivots])
-            windows = pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(pivots).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(begins)), pa.array(identity(values, begins)), pa.array(bitmaps, pa.binary()), windows],
-                ["doc_id", "n_shingles", "node", "bitmap", "pivots"],
-            )
+            short = np.concatenate(pivots) >> np.uint64(16) << np.uint64(16)
+            windows = pa.ListArray.from_arrays(ends.astype(np.int32), short.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(identity(values, begins)), windows], ["node", "pivots"])
 
-    return _texts(docs).mapInArrow(profile, "doc_id long, n_shingles long, node long, bitmap binary, pivots array<long>")
+    return _texts(docs).mapInArrow(window_of, "node long, pivots array<long>").select(F.explode("pivots").alias("pivot"), "node")
 
 
-def _cells(profiles: DataFrame) -> DataFrame:
+def _cells(windows: DataFrame) -> DataFrame:
     """(cell, node) for every node that shares a pivot with another; a cell is named by the first node of its regions."""
-    windows = profiles.select("node", F.explode("pivots").alias("pivot"))
     shared = windows.groupBy("pivot").agg(F.min("node").alias("cell"), F.max("node").alias("last")).where("cell <> last").select("pivot", "cell")
     return windows.join(shared, "pivot").groupBy("cell", "node").agg(F.lit(1).alias("_")).select("cell", "node")
 
@@ -310,10 +325,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are repeated in the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    profiles = _profiles(docs, frequent_shingles(docs)).checkpoint()
+    profiles = _profiles(docs).checkpoint()
     filled = profiles.where("n_shingles > 0")
     nodes = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("bitmap").alias("bitmap"))
-    cells = _dealt_out(_cells(filled).checkpoint()).join(nodes, "node")
+    # Windows are worked out from the texts whenever they are read, as keeping them takes much disk.
+    cells = _cells(_windows(docs, frequent_shingles(docs))).checkpoint()
+    cells = _dealt_out(cells).join(nodes, "node")
     possible = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_keep_possible, "cell long, node long, doc_id long")
     wanted = possible.groupBy("doc_id", "node").agg(F.collect_set("cell").alias("cells")).withColumnRenamed("doc_id", "_id")
     texts = _texts(docs).join(wanted, F.col("doc_id") == F.col("_id")).select("cells", "node", "text")

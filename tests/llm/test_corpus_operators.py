@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import jaccard_join, language_id, passage_dedup, piece_viterbi, quality_model, quality_rules
 from farebox.llm import queries, source_mix, token_files, top_k_search, word_piece_counts
@@ -81,6 +82,13 @@ def test_regions_are_divided_and_joined_exactly():
     assert found.tolist() == root
 
 
+def test_what_is_kept_of_each_text_is_small(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.concat_ws("-", F.lit("w"), "id", i))
+    texts = spark.range(20).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    size = texts.agg(F.sum(F.length("text"))).first()[0]
+    assert jaccard_join._profiles(texts).toArrow().nbytes < size / 8
+
+
 def test_large_cells_are_dealt_out_without_losing_a_link(docs, monkeypatch):
     whole = sorted(jaccard_join.near_duplicates(docs).collect())
     monkeypatch.setattr(jaccard_join, "CELL_SETS", 6)
