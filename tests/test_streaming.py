@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.readwriter import DataFrameWriter
 
 from farebox.schema import SOURCE_NAMES
 from farebox.session import run_dir
@@ -32,6 +33,19 @@ def write_month(folder, month, rows):
     pq.write_table(table, os.path.join(folder, f"yellow_tripdata_{month}.parquet"))
 
 
+def unsorted_writes(spark, monkeypatch):
+    """Paths of the writes from now on whose tasks may keep several files open, so that they sort no rows."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1:
+            found.append(path)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
 WAVE1 = {"2022-01": [(3, 8, 5, 10, "N"), (3, 8, 5, 10, "N"), (3, 8, 20, 11, "NO")], "2022-02": [(1, 0, 0, 10, "N")]}
 WAVE2 = {"2022-03": [(5, 23, 59, 12, "Y")], "2021-12": [(31, 12, 0, 10, "N")]}
 
@@ -52,6 +66,16 @@ def test_stream_load_restart(spark):
     assert spark.read.parquet(root + "/q").count() == 1
 
 
+def test_stream_load_writes_months_without_sorting(spark, monkeypatch):
+    root = _local(run_dir(spark, "stream-test"))
+    for m, rows in WAVE1.items():
+        write_month(root + "/landing", m, rows)
+    found = unsorted_writes(spark, monkeypatch)
+    assert trips.stream_load(spark, root + "/landing", root + "/t", root + "/q", root + "/ck").count() == 3
+    assert found == [root + "/t/batch=0"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_window_counts_restart(spark):
     root = _local(run_dir(spark, "stream-test"))
     landing = root + "/landing"
