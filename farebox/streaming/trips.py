@@ -24,6 +24,7 @@ from farebox.operators.conform import REJECT_REASON
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.trips import enrich_trips, filter_to_file_month
 from farebox.schema import PICKUP, TARGET_NAMES, TARGET_SCHEMA, TRIP_FILE_NAMES, TRIP_FILE_SCHEMA
+from farebox.session import files_kept_open
 from farebox.sources.landing import read_trip_files
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -75,7 +76,8 @@ def stream_load(spark: SparkSession, landing_dir: str, target_path: str, quarant
     def load(rows: DataFrame, batch_id: int) -> None:
         kept = filter_to_file_month(rows)
         good = enrich_trips(kept.where(F.col(REJECT_REASON).isNull())).select(*TARGET_NAMES)
-        good.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target_path}/batch={batch_id}")
+        with files_kept_open(spark):
+            good.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target_path}/batch={batch_id}")
         kept.where(F.col(REJECT_REASON).isNotNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
     for_each_batch_of_files(spark, landing_dir, checkpoint_dir, load)
@@ -138,13 +140,14 @@ def _dedupe_batch(spark: SparkSession, out_dir: str):
             seen = emitted.where((F.col("batch") < batch_id) & same_month).select(*TRIP_FILE_NAMES)
             cond = [fresh[c].eqNullSafe(seen[c]) for c in TRIP_FILE_NAMES]
             fresh = fresh.join(seen, cond, "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_month", "batch")
-            .parquet(out_dir)
-        )
+        with files_kept_open(spark):
+            (
+                fresh.withColumn("batch", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("pickup_month", "batch")
+                .parquet(out_dir)
+            )
 
     return handle
 
