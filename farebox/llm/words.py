@@ -1,8 +1,8 @@
 """Hashing of the words of whole text columns with numpy.
 
 A word is a maximal run of bytes other than space, tab, newline, vertical tab, form
-feed and carriage return. Texts are read from Arrow's own buffers in chunks of about a
-megabyte, so a very long text needs no more memory than many short ones.
+feed and carriage return. Texts are read from Arrow's own buffers in chunks of a quarter
+of a megabyte, so a very long text needs no more memory than many short ones.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Most bytes of text that one numpy step of an operator handles, a single longer text apart.
 BLOCK_BYTES = 4 << 20
 
@@ -167,6 +168,7 @@ def distinct_per_text(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarra
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most `most_bytes` of text, or one longer text."""
+    _forget_unused()
     for batch in batches:
         begins = text_buffers(batch.column(column))[1]
         row = 0
@@ -177,18 +179,36 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
             row = end
 
 
+def _kept() -> dict:
+    return sys.modules.setdefault("farebox_kept_by_worker", ModuleType("farebox_kept_by_worker")).__dict__
+
+
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
+
+
 def kept_by_worker(key: tuple, build: Callable[[], object]) -> object:
     """What `build` returned for a key, kept from task to task by a reused Python worker.
 
-    Only the last object is kept, so a worker's memory doesn't add up over jobs.
+    Only the last object is kept, and only until a task that didn't ask for it reads texts, so
+    a worker's memory doesn't add up over jobs. Ask for it before `text_blocks`.
     """
-    kept = sys.modules.setdefault("farebox_kept_by_worker", ModuleType("farebox_kept_by_worker")).__dict__
+    kept = _kept()
     if kept.get("key") != key:
         kept["value"] = None
         kept["value"], kept["key"] = build(), key
+    kept["task"] = _task()
     return kept["value"]
 
 
+def _forget_unused() -> None:
+    """Drop what an earlier task's `kept_by_worker` left, unless this task asked for it too."""
+    kept = _kept()
+    if "key" in kept and kept["task"] != _task():
+        del kept["value"], kept["key"], kept["task"]
+
+
 class WordMemo(dict):
     """What `compute` returned for each word; starts afresh when it holds `limit` words."""
 
